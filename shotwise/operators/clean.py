@@ -96,13 +96,10 @@ def backfill_sentinel(df: DataFrame, column: str, sentinel: float = SENTINEL, ke
 def replace_with_median(df: DataFrame, column: str, bound: float = SPIKE_BOUND) -> DataFrame:
     """Values at or above ``bound`` take the exact median of the values below it; nulls stay null.
 
-    The median is one global aggregate (a single row), joined back as a
-    one-row broadcast.
+    The median is one global aggregate evaluated once as a scalar subquery.
     """
-    med = df.agg(F.median(F.when(F.col(column) < bound, F.col(column))).alias("_median"))
-    return (df.crossJoin(F.broadcast(med))
-            .withColumn(column, F.when(F.col(column) >= bound, F.col("_median")).otherwise(F.col(column)))
-            .drop("_median"))
+    med = df.agg(F.median(F.when(F.col(column) < bound, F.col(column)))).scalar()
+    return df.withColumn(column, F.when(F.col(column) >= bound, med).otherwise(F.col(column)))
 
 
 def replace_from_column(df: DataFrame, column: str, source: str, bad_value: float = 0.0) -> DataFrame:
