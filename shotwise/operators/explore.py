@@ -151,19 +151,24 @@ def _guarded_corr(a, b):
 
 
 def corr_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Every pair (a < b by name) in one aggregate, reshaped into long form."""
+    """Every pair (a < b by name), pairwise complete, in long form.
+
+    Each row emits one (a, b, x, y) item per pair where both values are
+    present; a grouped aggregate by pair then needs only one small hash map
+    per task (one entry per pair) before the shuffle.
+    """
     cols = sorted(columns)
     pairs = list(combinations(cols, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        n, r = _guarded_corr(a, b)
-        aggs += [n.alias(f"n__{i}"), r.alias(f"r__{i}")]
     if not pairs:
         return df.sparkSession.createDataFrame([], "a string, b string, n bigint, r double")
-    row = df.select(*cols).agg(*aggs)
-    structs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n__{i}").alias("n"),
-                        F.col(f"r__{i}").alias("r")) for i, (a, b) in enumerate(pairs)]
-    return row.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
+    items = [F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+                    F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                             F.col(b).cast("double").alias("y"))) for a, b in pairs]
+    long_df = df.select(F.explode(F.filter(F.array(*items), lambda s: s.isNotNull())).alias("_p")).select("_p.*")
+    agg = long_df.groupBy("a", "b").agg(*_guarded_corr("x", "y"))
+    names = df.sparkSession.createDataFrame(pairs, "a string, b string")
+    out = names.join(agg, ["a", "b"], "left")
+    return out.select("a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "r")
 
 
 def corr_by_group(df: DataFrame, a: str, b: str, label: str = "passorfail") -> DataFrame:

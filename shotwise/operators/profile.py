@@ -90,27 +90,50 @@ def missing_rate_by(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
                           (F.col("nulls") / F.col("shots")).alias("null_rate"))
 
 
+def _as_text_long(df: DataFrame) -> DataFrame:
+    """(column_name, value) with every value as text; floating -0.0 folded into 0.0."""
+    def text(f):
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        return c.cast("string").alias(f.name)
+    wide = df.select(*[text(f) for f in df.schema.fields])
+    return wide.unpivot([], df.columns, "column_name", "value")
+
+
+def _all_columns(df: DataFrame, per_col: DataFrame) -> DataFrame:
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(per_col, "column_name", "left").na.fill(0, ["n_distinct"])
+
+
 def distinct_profile(df: DataFrame, level_column: str | None = "mold_code") -> DataFrame:
-    """Exact distinct non-null count per column; sorted levels of one low-cardinality column."""
-    aggs = [F.count_distinct(F.col(f"`{c}`")).alias(f"n_distinct__{c}") for c in df.columns]
-    if level_column:
-        aggs.append(F.array_sort(F.collect_set(F.col(level_column).cast("string"))).alias("_levels"))
-    row = df.agg(*aggs)
-    keep = ("_levels",) if level_column else ()
-    long_df = _stack_one_row(row, df.columns, ["n_distinct"], keep=keep)
+    """Exact distinct non-null count per column; sorted levels of one low-cardinality column.
+
+    Values are unpivoted to (column, value) and counted with a single
+    distinct aggregate, which Spark runs as two hash aggregations: by
+    (column, value), then by column.
+    """
+    long_df = _as_text_long(df)
+    per_col = long_df.groupBy("column_name").agg(F.count_distinct("value").alias("n_distinct"))
+    out = _all_columns(df, per_col)
     if level_column:
-        long_df = long_df.withColumn(
-            "levels", F.when(F.col("column_name") == level_column, F.col("_levels"))).drop("_levels")
+        levels = F.array_sort(F.collect_set(F.col(level_column).cast("string")))
+        lv = df.agg(levels.alias("_levels")).scalar()
+        out = out.withColumn("levels", F.when(F.col("column_name") == level_column, lv))
     else:
-        long_df = long_df.withColumn("levels", F.lit(None).cast("array<string>"))
-    return long_df.select("column_name", F.col("n_distinct").cast("long"), "levels")
+        out = out.withColumn("levels", F.lit(None).cast("array<string>"))
+    return out.select("column_name", F.col("n_distinct").cast("long"), "levels")
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per column (relative standard deviation ``rsd``)."""
-    aggs = [F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"n_distinct__{c}") for c in df.columns]
-    long_df = _stack_one_row(df.agg(*aggs), df.columns, ["n_distinct"])
-    return long_df.select("column_name", F.col("n_distinct").cast("long"))
+    """HyperLogLog++ distinct counts per column (relative standard deviation ``rsd``).
+
+    One sketch per column over the unpivoted values: a fixed-size sketch per
+    group, merged across partitions, independent of the data size.
+    """
+    long_df = _as_text_long(df)
+    per_col = long_df.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n_distinct"))
+    return _all_columns(df, per_col).select("column_name", F.col("n_distinct").cast("long"))
 
 
 def approx_quartiles(df: DataFrame, key: str, columns: list[str], accuracy: int = 10000) -> DataFrame:

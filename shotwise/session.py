@@ -64,6 +64,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return base
 
 
+def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets a fresh scratch folder.
+
+    A cluster session must name shared storage in ``spark.checkpoint.dir``;
+    a machine-local folder is never used there.
+    """
+    base = checkpoint_base(spark)
+    if base:
+        return base
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="shotwise-ckpt-"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
 
@@ -73,10 +88,5 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint folder get a fresh scratch folder; a cluster session without
     one is an error.
     """
-    spark = df.sparkSession
-    if not checkpoint_base(spark):
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="shotwise-ckpt-"))
+    ensure_local_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
