@@ -67,9 +67,9 @@ def _signals(d: Deployed, r: rl.Rule, shots_cols: set[str]) -> tuple[Column, Col
     return s, sev, value
 
 
-def _alert_frame(spark: SparkSession, base: str):
-    d = Deployed(spark, base)
-    shots = tb.shots_once(spark, base)
+def _alert_frame(spark: SparkSession, base: str, d: Deployed | None = None, shots: DataFrame | None = None):
+    d = d or Deployed(spark, base)
+    shots = shots if shots is not None else tb.shots_once(spark, base)
     stages = _stage_table(d, shots)
     pt = sorted({r.feature for rs in stages.values() for r in rs if r.feature in shots.columns})
     pt = sorted(set(pt) | {"working", "tryshot_signal"})
@@ -102,8 +102,9 @@ def _score_of(arr: Column, field: str, n: Column) -> Column:
     return F.lit(0.7) * mx_ + F.lit(0.3) * total / n
 
 
-def _staged(spark: SparkSession, base: str) -> DataFrame:
-    d, shots, stages, wide = _alert_frame(spark, base)
+def _staged(spark: SparkSession, base: str, d: Deployed | None = None, shots: DataFrame | None = None
+            ) -> DataFrame:
+    d, shots, stages, wide = _alert_frame(spark, base, d, shots)
     items = _stage_items(d, shots, stages)
     return wide.where(F.col("predicted") == 1).select("id", F.explode(items).alias("_st")).select(
         "id", F.col("_st.stage").alias("stage"), F.col("_st.feats").alias("feats"), F.col("_st.n").alias("n"))
@@ -115,6 +116,11 @@ def stage_alerts(spark: SparkSession, base: str) -> DataFrame:
     return grade_stages(st)
 
 
+def stage_alerts_for(d: Deployed, shots: DataFrame) -> DataFrame:
+    """Stage alerts of the given shots (one row per id) with already loaded models and rules."""
+    return grade_stages(_staged(shots.sparkSession, "", d, shots))
+
+
 def grade_stages(st: DataFrame) -> DataFrame:
     model = _score_of(F.col("feats"), "s", F.col("n"))
     rule = _score_of(F.col("feats"), "r", F.col("n"))
