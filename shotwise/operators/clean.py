@@ -166,6 +166,8 @@ def clean_recipe(shots: DataFrame, rejects: DataFrame, observe: bool = False):
     df = tap(interpolate_columns(df, [("molten_temp", F.col("molten_temp") <= 100, True),
                                       ("sleeve_temperature", F.col("sleeve_temperature") == SENTINEL, False)]),
              "interpolate")
+    df = materialize(df)
     df = tap(backfill_sentinel(df, "Coolant_temperature"), "coolant_backfill")
+    df = materialize(df)
     df = tap(replace_with_group_mean(df, "physical_strength", "mold_code"), "strength_mean")
     return df, obs

@@ -79,14 +79,17 @@ def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="shotwise-ckpt-"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
-
-    The data is written once to ``spark.checkpoint.dir`` (fault tolerant,
-    visible to every executor), so later stages read it instead of
-    recomputing a long chain of windows and joins.  Local sessions without a
-    checkpoint folder get a fresh scratch folder; a cluster session without
-    one is an error.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it once as a Parquet table in the shared folder.
+
+    The table lives under ``spark.checkpoint.dir`` (fault tolerant, visible
+    to every executor), so later stages read it instead of recomputing a
+    long chain of windows and joins, and a lost executor loses nothing.  A
+    local session without a checkpoint folder gets a fresh scratch folder; a
+    cluster session without one is an error.
     """
-    ensure_local_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_local_checkpoint_dir(spark)
+    path = shared_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
