@@ -186,3 +186,46 @@ def derive_rule_book(df: DataFrame, features: list[str], label: str = "passorfai
 
 def is_text(dt) -> bool:
     return isinstance(dt, (T.StringType, T.VarcharType, T.CharType))
+
+
+def infer_input_spec(df: DataFrame, forced: tuple = ("mold_code", "EMS_operation_time"), max_levels: int = 5,
+                     top: int = 30, short_list: dict | None = None) -> DataFrame:
+    """Input-form spec per column: top choices for categorical columns, else a p1..p99 range.
+
+    A column is categorical when it is text, forced, or has at most
+    ``max_levels`` distinct non-null values.  Choice lists come from one
+    (column, value) count aggregate; ranges from one percentile aggregate.
+    """
+    short_list = short_list or {"mold_code": 5}
+    text_cols = [f.name for f in df.schema.fields if is_text(f.dataType)]
+    long_df = _as_text_long(df)
+    counts = long_df.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+    per_col = counts.groupBy("column_name").agg(F.count("value").alias("n_distinct"))
+    cat_flag = (F.col("column_name").isin(text_cols + list(forced)) | (F.col("n_distinct") <= max_levels))
+    kinds = _all_columns(df, per_col).withColumn("is_cat", cat_flag)
+    cats = kinds.where("is_cat").select("column_name")
+    ranked = counts.join(cats, "column_name").withColumn(
+        "_r", F.row_number().over(Window.partitionBy("column_name").orderBy(
+            F.col("c").desc(), F.col("value").asc_nulls_first())))
+    limit = F.lit(top)
+    for c, k in short_list.items():
+        limit = F.when(F.col("column_name") == c, F.lit(k)).otherwise(limit)
+    chosen = ranked.where(F.col("_r") <= limit).groupBy("column_name").agg(
+        F.array_sort(F.collect_list(F.struct("_r", F.coalesce("value", F.lit("NaN")).alias("v")))).alias("_l"))
+    choices = F.transform(F.col("_l"), lambda e: e["v"])
+    for c in short_list:
+        choices = F.when(F.col("column_name") == c, F.concat(choices, F.array(F.lit("Other")))).otherwise(choices)
+    chosen = chosen.select("column_name", choices.alias("choices"))
+    num_cols = [f.name for f in df.schema.fields if not is_text(f.dataType)]
+    nums = long_form(df, [], num_cols).where(F.col("value").isNotNull()).groupBy("column_name").agg(
+        F.percentile("value", F.array(F.lit(0.01), F.lit(0.5), F.lit(0.99))).alias("_p"),
+        F.bool_and(F.col("value") == F.floor("value")).alias("_whole"))
+    out = kinds.join(chosen, "column_name", "left").join(nums, "column_name", "left")
+    lo, med, hi = F.col("_p")[0], F.col("_p")[1], F.col("_p")[2]
+    rng = ~F.col("is_cat")
+    return out.select(
+        "column_name", F.when(F.col("is_cat"), F.lit("choice")).otherwise(F.lit("range")).alias("kind"),
+        F.when(F.col("is_cat"), F.col("choices")).alias("choices"),
+        F.when(rng, lo).alias("low"), F.when(rng, hi).alias("high"),
+        F.when(rng, F.least(F.greatest(med, lo), hi)).alias("default_value"),
+        F.when(rng, F.when(F.col("_whole"), F.lit(1.0)).otherwise(F.lit(0.1))).alias("step"))

@@ -104,3 +104,11 @@ SELECT count(*) FILTER (WHERE ts IS NULL OR ts <> registration_time) = 0 AS all_
        count(*) AS rows
 FROM d
 """
+
+
+def infer_input_spec(spark: SparkSession, base: str) -> DataFrame:
+    """Input-form spec per shot column: top choices, or a p1..p99 range with step and default."""
+    shots = tb.shots_once(spark, base)
+    keep = [c for c in shots.columns if c not in ("id", "passorfail", "date", "time", "registration_time",
+                                                  "received_at")]
+    return profile.infer_input_spec(shots.select(*keep))
