@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shotwise.llm.near_dedup import keep_rows
 from shotwise.session import ensure_local_checkpoint_dir
 
 MIN_CHUNK, MAX_CHUNK = 1024, 8192
@@ -55,18 +56,24 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """One row per document with the copy of its text that stays.
 
     Returns ``key``, ``keep_id`` (smallest key among equal texts), ``group_size``
-    (rows with this text), ``kept`` and ``text_sha256`` (of the normalised text).
+    (rows with this text), ``kept``, ``text_sha256`` (of the normalised text) and
+    ``text_hash`` (of the text as it is).
     Rows that repeat a key with the same text are all marked alike.  Null keys
     never win against others; a group of null keys alone has a null ``keep_id``
     and is kept.
     """
     ensure_local_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("_key"), normalised(F.col(text)).alias("_text"))
+    texts = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("text_hash"), normalised(F.col(text)).alias("_text"))
     salt = verified_salt(texts, "_text")
-    listed = texts.select("_key", F.sha2("_text", 256).alias("text_sha256"),
+    listed = texts.select("_key", "text_hash", F.sha2("_text", 256).alias("text_sha256"),
                           F.transform(chunks(F.col("_text")), lambda c: identifier(c, salt)).alias("_recipe")).checkpoint()
     groups = listed.groupBy("_recipe").agg(F.min("_key").alias("keep_id"), F.count("*").alias("group_size"))
     return listed.join(groups, "_recipe").select(
         F.col("_key").alias(key), "keep_id", "group_size", F.col("_key").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "text_sha256")
+        "text_sha256", "text_hash")
+
+
+def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents with the first of equal texts, with all their columns."""
+    return keep_rows(docs, exact_copies(docs, key, text).where("kept"), key, text)
 

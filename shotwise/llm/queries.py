@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotwise.llm import bpe, decontaminate, exact_dedup, language, packing, quality, sharding
+from shotwise.llm import bpe, decontaminate, exact_dedup, language, near_dedup, packing, quality, repeats, sharding
 from shotwise.sources.tables import read_table
 
 KEEP_SCORE = 0.3
@@ -71,3 +71,16 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Every document tokenised and packed into training sequences of 2,048 ids."""
     return packing.pack_documents(read_table(spark, base, "documents"))
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """For every document the component of texts that share 90 % of their three-word shingles."""
+    return near_dedup.near_copies(read_table(spark, base, "documents"), width=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that occur again."""
+    cut = repeats.without_repeats(read_table(spark, base, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -12,10 +12,10 @@ MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779
 
 
 class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
-        h = self[word] = xxhash.xxh3_64_intdigest(word)
+        h = self[word] = xxhash.xxh3_64_digest(word)
         return h
 
 
@@ -36,7 +36,7 @@ def words_of(text: str | None, table: bytes = LOWER) -> list[bytes]:
 
 def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
     """A 64-bit hash for each run of ``width`` words, in text order; a shorter text is one run, an empty one none."""
-    hashed = np.fromiter(map(_hashes.__getitem__, words), "u8", len(words))
+    hashed = np.frombuffer(b"".join(map(_hashes.__getitem__, words)), "u8")
     n = len(words) - width + 1
     if n < 1:
         width, n = len(words), min(1, len(words))
