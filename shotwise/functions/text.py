@@ -15,8 +15,8 @@ WORKING_STOPPED = "정지"
 # Trial-shot marker in tryshot_signal.
 TRIAL_MARK = "D"
 
-_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_DAY_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
+_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+_DAY_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
 _HANGUL = r"^[\x{AC00}-\x{D7A3}\x{1100}-\x{11FF}]+$"
 
 

@@ -132,6 +132,9 @@ def drop_listed_rows(df: DataFrame, rejects: DataFrame, key: str = "id") -> Data
     return df.join(rejects.select(key), key, "left_anti")
 
 
+# A row with this many sensor readings missing says nothing about its shot.
+MANY_NULLS = 17
+
 CLEAN_STEPS = ("unique", "consecutive_repeats", "rejects", "sparse_rows", "fill_constants",
                "cycle_time", "interpolate", "coolant_backfill", "strength_mean")
 
@@ -157,7 +160,7 @@ def clean_recipe(shots: DataFrame, rejects: DataFrame, observe: bool = False):
     df = tap(df.dropDuplicates(["id"]), "unique")
     df = tap(dedup_consecutive(df), "consecutive_repeats")
     df = tap(drop_listed_rows(df, rejects), "rejects")
-    df = tap(drop_sparse_rows(df, doubles, len(doubles) - 1), "sparse_rows")
+    df = tap(drop_sparse_rows(df, doubles, min(MANY_NULLS, len(doubles))), "sparse_rows")
     df = df.withColumn("tryshot_signal",
                        F.coalesce(F.upper(F.trim(F.col("tryshot_signal"))), F.lit("A")))
     df = tap(df.withColumn("molten_volume", F.coalesce(F.col("molten_volume"), F.lit(-1.0))), "fill_constants")

@@ -90,7 +90,7 @@ def missing_rate_by(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
                           (F.col("nulls") / F.col("shots")).alias("null_rate"))
 
 
-def _as_text_long(df: DataFrame) -> DataFrame:
+def values_as_text(df: DataFrame) -> DataFrame:
     """(column_name, value) with every value as text; floating -0.0 folded into 0.0."""
     def text(f):
         c = F.col(f"`{f.name}`")
@@ -113,7 +113,7 @@ def distinct_profile(df: DataFrame, level_column: str | None = "mold_code") -> D
     distinct aggregate, which Spark runs as two hash aggregations: by
     (column, value), then by column.
     """
-    long_df = _as_text_long(df)
+    long_df = values_as_text(df)
     per_col = long_df.groupBy("column_name").agg(F.count_distinct("value").alias("n_distinct"))
     out = _all_columns(df, per_col)
     if level_column:
@@ -131,7 +131,7 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     One sketch per column over the unpivoted values: a fixed-size sketch per
     group, merged across partitions, independent of the data size.
     """
-    long_df = _as_text_long(df)
+    long_df = values_as_text(df)
     per_col = long_df.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n_distinct"))
     return _all_columns(df, per_col).select("column_name", F.col("n_distinct").cast("long"))
 
@@ -198,7 +198,7 @@ def infer_input_spec(df: DataFrame, forced: tuple = ("mold_code", "EMS_operation
     """
     short_list = short_list or {"mold_code": 5}
     text_cols = [f.name for f in df.schema.fields if is_text(f.dataType)]
-    long_df = _as_text_long(df)
+    long_df = values_as_text(df)
     counts = long_df.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
     per_col = counts.groupBy("column_name").agg(F.count("value").alias("n_distinct"))
     cat_flag = (F.col("column_name").isin(text_cols + list(forced)) | (F.col("n_distinct") <= max_levels))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotwise.operators import clean
+from shotwise.session import ensure_local_checkpoint_dir, shared_dir
 from shotwise.sources import tables as tb
 
+log = logging.getLogger(__name__)
+
 CLEAN_COLUMNS = ["id", "line", "mold_code", "registration_time", "count", "molten_temp", "molten_volume",
                  "sleeve_temperature", "Coolant_temperature", "production_cycletime",
                  "facility_operation_cycleTime", "physical_strength", "cast_pressure", "biscuit_thickness",
@@ -22,9 +27,15 @@ def cleaned_shots(spark: SparkSession, base: str, observe: bool = False):
 
 
 def clean_shots(spark: SparkSession, base: str) -> DataFrame:
-    """One cleaned row per kept shot (the recipe of :func:`shotwise.operators.clean.clean_recipe`)."""
-    df, _ = cleaned_shots(spark, base)
-    return df.select(*CLEAN_COLUMNS)
+    """Write the cleaned shot table to the shared folder, log the rows left after each step, and return the table.
+
+    The steps are those of :func:`shotwise.operators.clean.clean_recipe`.
+    """
+    ensure_local_checkpoint_dir(spark)
+    path = shared_dir(spark, "clean-shots")
+    for step, rows in write_clean_shots(spark, base, path).items():
+        log.info("%s: %d rows", step, rows)
+    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 
 def write_clean_shots(spark: SparkSession, base: str, out_path: str) -> dict[str, int]:

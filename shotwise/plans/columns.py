@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shotwise.operators.clean import null_count
+from shotwise.operators.profile import values_as_text
 from shotwise.sources import tables as tb
 
 
@@ -144,8 +145,7 @@ def screen_columns(spark: SparkSession, base: str, near_constant: float = 0.85)
     """Constant, near-constant and identifier-like columns, with distinct count and top-value share."""
     shots = tb.shots_once(spark, base)
     cols = shots.columns
-    as_text = shots.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in cols])
-    long_df = as_text.unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
+    long_df = values_as_text(shots).where(F.col("value").isNotNull())
     counts = long_df.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
     per_col = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"), F.max("c").alias("_top"))
     total = shots.agg(F.count(F.lit(1))).scalar()

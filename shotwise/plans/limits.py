@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shotwise.operators import limits
 from shotwise.plans.cleaning import cleaned_shots
+from shotwise.session import materialize
 from shotwise.sources import tables as tb
 
 
@@ -17,18 +18,16 @@ def threshold_sweep(spark: SparkSession, base: str, column: str = "cast_pressure
 
 
 def control_limits(spark: SparkSession, base: str) -> DataFrame:
-    """Hard and caution limits, per rule-book sensor and side, from the cleaned shots."""
+    """Hard and caution limits, per rule-book sensor and side, from the cleaned shots.
+
+    The limits table is written to the shared folder and read back.
+    """
     clean_df, _ = cleaned_shots(spark, base)
     rules = tb.read_table(spark, base, tb.FEATURE_RULES)
     doubles = set(tb.double_columns(clean_df))
     # the rule book is a fixed, small table; reading its names is a tiny action
     features = sorted({r.feature for r in rules.select("feature").collect()} & doubles)
-    return limits.control_limits(clean_df, features)
-
-
-def write_control_limits(spark: SparkSession, base: str, out_path: str) -> str:
-    control_limits(spark, base).write.mode("overwrite").parquet(out_path)
-    return out_path
+    return materialize(limits.control_limits(clean_df, features), "control-limits")
 
 
 THRESHOLD_SWEEP_SQL = """

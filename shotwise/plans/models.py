@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shotwise.functions.text import TRIAL_MARK, WORKING_STOPPED
 from shotwise.functions.text import is_stopped, is_trial
 from shotwise.operators import forest as fm
 from shotwise.operators import metrics as mx
@@ -43,9 +44,13 @@ def explain_shots(spark: SparkSession, base: str) -> DataFrame:
     return sc.explain_long(wide, d.forest)
 
 
+# Model features that are 1 where a column has a value, whether or not some forest splits on them.
+INDICATORS = (f"working={WORKING_STOPPED}", f"tryshot_signal={TRIAL_MARK}")
+
+
 def _stage_table(d: Deployed, shots: DataFrame) -> dict[str, list[rl.Rule]]:
     """Stage -> rules of known features (a shot column or a model indicator), in position order."""
-    known = set(shots.columns) | {f for f in d.forest.features if "=" in f}
+    known = set(shots.columns) | set(INDICATORS)
     stages: dict[str, list[rl.Rule]] = {}
     for r in d.rules:
         if r.stage is not None and r.feature in known:

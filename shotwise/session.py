@@ -6,10 +6,11 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shotwise",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "shotwise",
                   extra: dict | None = None, driver_memory: str = "16g") -> SparkSession:
     """A session tuned for these jobs.
 
@@ -20,7 +21,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,6 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", driver_memory)
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
@@ -55,6 +57,16 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def read_if_there(reader, path: str) -> DataFrame | None:
+    """What ``reader`` reads at ``path``, or None where nothing has been written yet; other errors are raised."""
+    try:
+        return reader(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Keep the session's checkpoint dir; set ``fallback`` only where none is set."""
     base = checkpoint_base(spark)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shotwise.functions.text import is_trial, strict_timestamp, working_state
-from shotwise.operators.clean import null_count
+from shotwise.operators.clean import MANY_NULLS, null_count
+from shotwise.session import read_if_there
 from shotwise.sources.tables import SHOTS, table_path
 
 _D, _S, _L, _I, _TS = T.DoubleType(), T.StringType(), T.LongType(), T.IntegerType(), T.TimestampNTZType()
@@ -68,7 +69,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
     parsed = strict_timestamp("date", "time")
     reasons = [
         ("no_label", F.col("passorfail").isNull() | ~F.col("passorfail").isin(0, 1)),
-        ("no_sensors", null_count(doubles) >= len(doubles) - 1),
+        ("no_sensors", null_count(doubles) >= min(MANY_NULLS, len(doubles))),
         ("bad_time_text", parsed.isNull()),
         ("time_mismatch", parsed.isNotNull() & (parsed != F.col("registration_time"))),
     ]
@@ -101,11 +102,8 @@ COMMITS = "_commits"
 def _commits(spark: SparkSession, target: str) -> list[str]:
     """Committed batch keys in commit order (the commit log is a small JSON table beside the data)."""
     path = f"{target.rstrip('/')}/{COMMITS}"
-    try:
-        rows = spark.read.schema("batch string, order long").json(path).collect()
-    except Exception:  # no commit yet
-        return []
-    return [r["batch"] for r in sorted(rows, key=lambda r: r["order"])]
+    log = read_if_there(spark.read.schema("batch string, order long").json, path)
+    return [r["batch"] for r in sorted(log.collect(), key=lambda r: r["order"])] if log is not None else []
 
 
 def _record_commits(spark: SparkSession, target: str, keys: list[str]) -> None:
@@ -164,7 +162,14 @@ def upsert_deliveries(spark: SparkSession, shots: DataFrame, target: str, day_co
     batch_key = F.date_format(F.to_date(day_col), "yyyy-MM-dd")
     done = _commits(spark, target)
     keyed = shots.withColumn("batch", batch_key)
-    pending = keyed.where(~F.col("batch").isin(done)) if done else keyed
+    pending = keyed
+    if done:
+        days = sorted({b.split("_")[0] for b in done})
+        merged = spark.read.parquet(f"{target.rstrip('/')}/log").select("id")
+        # a day may grow after its commit: ids that are not merged yet form a further batch of that day
+        grown = (keyed.where(F.col("batch").isin(days)).join(merged, "id", "left_anti")
+                 .withColumn("batch", F.concat_ws("_", "batch", F.lit(len(done)))).select(*keyed.columns))
+        pending = keyed.where(~F.col("batch").isin(days)).unionAll(grown)
     keys = sorted(r[0] for r in pending.select("batch").distinct().collect())
     if keys:
         _write_batches(pending, target, "id")

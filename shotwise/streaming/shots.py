@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shotwise.session import read_if_there
 from shotwise.sources.ingest import SHOT_SCHEMA
 from shotwise.sources.tables import SHOTS
 
@@ -33,7 +34,8 @@ def shot_stream(spark: SparkSession, base: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(SHOT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(f"{base.rstrip('/')}/{SHOTS}*.parquet")
+    # a pattern that only the table itself matches: a stream can't start from the name of a single file
+    stream = reader.parquet(f"{base.rstrip('/')}/{SHOTS}.parque[t]")
     # watermarks need an instant-typed column; the zone-free event time is read in the session zone
     return stream.withColumn(EVENT_TIME, F.col("registration_time").cast("timestamp"))
 
@@ -56,10 +58,7 @@ def _new_rows(batch: DataFrame, seen_path: str, epoch: int) -> DataFrame:
     spark = batch.sparkSession
     b = batch.dropDuplicates(["id"])
     lo = b.agg(F.min("registration_time")).first()[0]
-    try:
-        seen = spark.read.parquet(seen_path)
-    except Exception:  # first epoch: nothing seen yet
-        seen = None
+    seen = read_if_there(spark.read.parquet, seen_path)
     if seen is not None and lo is not None:
         horizon = F.lit(lo) - F.expr(f"INTERVAL {HORIZON_DAYS} DAYS")
         seen = seen.where((F.col("epoch") < epoch) & (F.col("day") >= F.to_date(horizon)))
