@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotwise.llm.near_dedup import keep_rows
-from shotwise.session import ensure_local_checkpoint_dir
+from shotwise.session import materialize
 
 MIN_CHUNK, MAX_CHUNK = 1024, 8192
 # A chunk may end after a space that follows one of these characters: every eighth code point of the Latin blocks.
@@ -62,11 +62,11 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     never win against others; a group of null keys alone has a null ``keep_id``
     and is kept.
     """
-    ensure_local_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("text_hash"), normalised(F.col(text)).alias("_text"))
     salt = verified_salt(texts, "_text")
     listed = texts.select("_key", "text_hash", F.sha2("_text", 256).alias("text_sha256"),
-                          F.transform(chunks(F.col("_text")), lambda c: identifier(c, salt)).alias("_recipe")).checkpoint()
+                          F.transform(chunks(F.col("_text")), lambda c: identifier(c, salt)).alias("_recipe"))
+    listed = materialize(listed, "recipes")
     groups = listed.groupBy("_recipe").agg(F.min("_key").alias("keep_id"), F.count("*").alias("group_size"))
     return listed.join(groups, "_recipe").select(
         F.col("_key").alias(key), "keep_id", "group_size", F.col("_key").eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -14,7 +14,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shotwise.session import ensure_local_checkpoint_dir
+from shotwise.session import materialize
 
 ROUNDS = 4
 BUCKETS = 4096
@@ -60,8 +60,9 @@ def permuted(rows: DataFrame, number: str, total: int, seed: int, name: str) ->
     How far the longest walk goes is measured on the few numbers beyond the
     range, about twice the square root of ``total``.
     """
-    right = max(1, isqrt(max(total - 1, 0)) + 1)
-    left = right
+    if not total:
+        return rows.withColumn(name, F.col(number))
+    left = right = isqrt(total - 1) + 1
     spark = rows.sparkSession
     steps, outside = 1, spark.range(total, left * right).select(F.col("id").alias("n"))
     while outside.where(F.col("n") >= total).limit(1).count():
@@ -81,8 +82,7 @@ def shuffle_into_shards(rows: DataFrame, order: list[str], shards: int, seed: in
     its columns are written once to the checkpoint folder and numbered there.
     An empty table stays empty.
     """
-    ensure_local_checkpoint_dir(rows.sparkSession)
-    facts = rows.checkpoint()
+    facts = materialize(rows, "rows")
     total = facts.count()
     spread = permuted(row_numbers(facts, order, "_row"), "_row", total, seed, "_place")
     return spread.select(*rows.columns, (F.col("_place") % shards).cast("int").alias("shard"),

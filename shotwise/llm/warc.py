@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shotwise.session import ensure_local_checkpoint_dir
+from shotwise.session import ensure_local_checkpoint_dir, materialize
 
 FILE_BYTES = 1 << 30
 RANGE_BYTES = 1 << 20
@@ -73,10 +73,10 @@ def audit(original: DataFrame, replica: DataFrame, key: str, record: str) -> Dat
     Two equal or two empty archives give no rows.
     """
     ensure_local_checkpoint_dir(original.sparkSession)
-    ours = placed(record_hashes(original, key, record)).checkpoint()
+    ours = materialize(placed(materialize(record_hashes(original, key, record), "records")), "original")
     files = ours.agg(F.max("file")).first()[0] or 0
     # Records that the original lacks get places before the first one, spread over as many ranges as a file has.
-    theirs = (record_hashes(replica, key, record).alias("r")
+    theirs = (materialize(record_hashes(replica, key, record), "records").alias("r")
               .join(ours.select("key", "file", "offset").alias("o"), F.expr("r.key <=> o.key"), "left")
               .select("r.key", "r.digest",
                       F.coalesce("o.file", F.pmod(F.xxhash64("r.key"), F.lit(files + 1))).alias("file"),
