@@ -12,10 +12,9 @@ a passage common to many texts brings none of them together.
 
 *Groups.*  Classes with the same prefix and size enter the index as one group.
 A large group of copies is not compared pair by pair.  First each member is
-verified against a few neighbours that are still apart from it, for some rounds,
-which joins nearly everything that belongs together; then all pairs whose sides
-are still apart are compared.  A
-parity bitmap of each set gives a lower bound of the difference, so that few
+verified against a few likely neighbours, twice, which joins nearly everything
+that belongs together; then all pairs whose sides are still apart are compared.
+A parity bitmap of each set gives a lower bound of the difference, so that few
 pairs need their sets.  No link between two components is lost.
 """
 
@@ -32,9 +31,9 @@ from shotwise.llm.shingles import mixed, shingle_hashes, words_of
 from shotwise.session import ensure_local_checkpoint_dir, materialize
 
 BITS = 1024
-NEIGHBOURS = 2
+NEIGHBOURS = 6
+AHEAD = 4
 CHAIN_TOKENS = 8
-ROUNDS = 4
 BUCKET = 1000
 SKETCH = "struct<n: int, digest: binary, tokens: array<bigint>, keep: int, bits: array<bigint>>"
 
@@ -79,11 +78,15 @@ def shingle_sets(text: Column, width: int) -> Column:
     return sets(text)
 
 
+def _difference() -> Column:
+    """Elements in which the sets of ``a`` and ``b`` differ at least, from their bitmaps."""
+    return sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITS // 64))
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes and bitmaps of ``a`` and ``b`` allow a link."""
-    difference = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITS // 64))
     n, m = F.col("a.n"), F.col("b.n")
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (difference * (100 + percent) <= (n + m) * (100 - percent))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (_difference() * (100 + percent) <= (n + m) * (100 - percent))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -94,23 +97,44 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(common * 100 >= (F.size("own") + F.size("other") - common) * percent).select("a", "b"))
 
 
-def _placed(facts: DataFrame, links: DataFrame | None) -> DataFrame:
+def _edges(stars: DataFrame) -> DataFrame:
+    """Components as links of their nodes to their names."""
+    return stars.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _placed(facts: DataFrame, stars: DataFrame | None) -> DataFrame:
     """The classes with their ``part``: size and name of the component that they are in so far."""
-    if links is None:
+    if stars is None:
         return facts.select("id", "n", "bits", F.struct(F.lit(1).cast("long").alias("members"), F.col("id").alias("component")).alias("part"))
-    joined = components(links)
-    named = joined.join(joined.groupBy("component").agg(F.count("*").alias("members")), "component")
+    named = stars.join(stars.groupBy("component").agg(F.count("*").alias("members")), "component")
     part = F.struct(F.coalesce("members", F.lit(1)).alias("members"), F.coalesce("component", "id").alias("component"))
-    return facts.join(named, F.col("id") == F.col("node"), "left").select("id", "n", "bits", part.alias("part")).checkpoint()
+    return facts.join(named, F.col("id") == F.col("node"), "left").select("id", "n", "bits", part.alias("part"))
 
 
 def _apart(index: DataFrame, placed: DataFrame) -> DataFrame:
     """Index entries of the tokens whose classes lie in several parts, with the largest as ``high``."""
-    entries = index.select("token", "df", "id").join(placed.select("id", "part"), "id")
+    entries = index.select("token", "df", "id").join(placed, "id").checkpoint()
     several = entries.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
     return entries.join(several.drop("low"), "token")
 
 
+def _neighbours(entries: DataFrame, turn: int, percent: int) -> DataFrame:
+    """For each class the likeliest links ``(a, b)`` among those that follow it, in random order, under its tokens.
+
+    The order and the bucket of a class differ by token and ``turn``, so that a large group hangs together.
+    """
+    bucket = F.pmod(F.xxhash64("id", "token", F.lit(turn)), F.ceil(F.col("df") / BUCKET))
+    place = Window.partitionBy("token", bucket).orderBy(F.xxhash64("token", "id", F.lit(turn)))
+    me = F.struct("id", "n", "bits", "part")
+    ahead = F.collect_list(me).over(place.rowsBetween(1, AHEAD))
+    near = (entries.select(me.alias("a"), ahead.alias("ahead")).select("a", F.explode("ahead").alias("b"))
+            .where("a.part != b.part").where(_may_link(percent))
+            .select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b"),
+                    (_difference() / (F.col("a.n") + F.col("b.n"))).alias("far")).distinct())
+    best = Window.partitionBy("a").orderBy("far", F.xxhash64("a", "b"))
+    return near.withColumn("r", F.row_number().over(best)).where(F.col("r") <= NEIGHBOURS).select("a", "b")
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with the component of its text.
 
@@ -147,32 +171,18 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
             .dropDuplicates(["id"]).select("id", shingle_sets(F.col("text"), width).alias("hashes")))
     sets = materialize(sets, "shingle-sets")
 
-    # A few neighbours of each class at a time, in another order each round and under each token.
-    links = None
-    for turn in range(ROUNDS):
-        placed = _placed(facts, links)
-        apart = _apart(index if turn else index.where(F.col("turn") <= CHAIN_TOKENS), placed)
-        place = (Window.partitionBy("token", F.pmod(F.xxhash64("id"), F.ceil(F.col("df") / BUCKET)))
-                 .orderBy(F.xxhash64("id", "token", F.lit(turn))))
-        chained = (apart.select("id", "part", F.lead("id").over(place).alias("next"), F.lead("part").over(place).alias("other"))
-                   .where("part != other").select(F.greatest("id", "next").alias("x"), F.least("id", "next").alias("y")).distinct())
-        compared = (chained.join(facts.alias("a"), F.col("a.id") == F.col("x")).join(facts.alias("b"), F.col("b.id") == F.col("y"))
-                    .where(_may_link(percent)).select(F.col("x").alias("a"), F.col("y").alias("b")))
-        best = Window.partitionBy("a").orderBy(F.xxhash64("a", "b"))
-        found = _verified(compared.withColumn("r", F.row_number().over(best)).where(F.col("r") <= NEIGHBOURS).drop("r"),
-                          sets, percent)
-        before = links
-        links = (found if links is None else links.unionAll(found)).checkpoint()
-        if links.count() == (before.count() if before is not None else 0):
-            break
+    # A few neighbours of each class first, which joins nearly everything that belongs together.
+    first = index.where(F.col("turn") <= CHAIN_TOKENS).join(_placed(facts, None), "id")
+    stars = components(_verified(_neighbours(first, 0, percent), sets, percent))
+    again = _verified(_neighbours(_apart(index, _placed(facts, stars)), 1, percent), sets, percent)
+    stars = components(_edges(stars).unionAll(again))
 
     # Whatever is still apart is compared in full.
-    placed = _placed(facts, links)
-    entries = _apart(index, placed).join(placed.select("id", "n", "bits"), "id").checkpoint()
+    entries = _apart(index, _placed(facts, stars)).checkpoint()
     crossing = (entries.where("part != high").alias("a").join(
         entries.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("a.part") < F.col("b.part")) & _may_link(percent))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-    joined = components(links.unionAll(_verified(crossing, sets, percent)))
+    joined = components(_edges(stars).unionAll(_verified(crossing, sets, percent)))
 
     whole = (classes.join(joined, F.col("id") == F.col("node"), "left")
              .select("digest", "least", F.coalesce("component", "id").alias("component")))
