@@ -102,8 +102,8 @@ def compile_forest(nodes_df: DataFrame, group: str = "mold_code") -> Forest:
     """Collect the node table (size-checked) and compile one model per group."""
     n = nodes_df.count()
     if n > MAX_NODES:
-        raise ValueError(f"forest has {n} nodes, above the {MAX_NODES} kernel limit; score with "
-                         "shotwise.operators.forest.score_by_join instead")
+        raise ValueError(f"forest has {n} nodes, above the limit of {MAX_NODES}; score "
+                         "the groups in several runs, each with the nodes of its own")
     pdf = nodes_df.dropDuplicates([group, "tree", "node"]).toPandas()
     names = sorted({f for f in pdf["feature"].dropna().unique()})
     fidx = {f: i for i, f in enumerate(names)}
