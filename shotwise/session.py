@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +59,32 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def frees_shuffles(job: Callable) -> Callable:
+    """Decorate a job on a DataFrame that runs many steps before it returns.
+
+    Each step's shuffle files are deleted when the step is done.  Otherwise they
+    fill the executors' disks until the driver next collects its garbage.
+    """
+
+    @wraps(job)
+    def run(df: DataFrame, *args, **kwargs):
+        conf = df.sparkSession.conf
+        before = conf.get(SHUFFLE_CLEANUP, None)
+        conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            return job(df, *args, **kwargs)
+        finally:
+            if before is None:
+                conf.unset(SHUFFLE_CLEANUP)
+            else:
+                conf.set(SHUFFLE_CLEANUP, before)
+
+    return run
+
+
 def read_if_there(reader, path: str) -> DataFrame | None:
     """What ``reader`` reads at ``path``, or None where nothing has been written yet; other errors are raised."""
     try:
