@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotwise.llm.near_dedup import keep_rows
-from shotwise.session import materialize
+from shotwise.session import frees_shuffles, materialize
 
 MIN_CHUNK, MAX_CHUNK = 1024, 8192
 # A chunk may end after a space that follows one of these characters: every eighth code point of the Latin blocks.
@@ -73,6 +73,7 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         "text_sha256", "text_hash")
 
 
+@frees_shuffles
 def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with the first of equal texts, with all their columns."""
     return keep_rows(docs, exact_copies(docs, key, text).where("kept"), key, text)

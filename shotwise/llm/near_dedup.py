@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shotwise.llm.components import components
 from shotwise.llm.shingles import mixed, shingle_hashes, words_of
-from shotwise.session import ensure_local_checkpoint_dir, materialize
+from shotwise.session import ensure_local_checkpoint_dir, frees_shuffles, materialize
 
 BITS = 1024
 NEIGHBOURS = 6
@@ -135,6 +135,7 @@ def _neighbours(entries: DataFrame, turn: int, percent: int) -> DataFrame:
     return near.withColumn("r", F.row_number().over(best)).where(F.col("r") <= NEIGHBOURS).select("a", "b")
 
 
+@frees_shuffles
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with the component of its text.
 
@@ -193,6 +194,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
                     F.when(F.col("n") == 0, F.col("key")).otherwise(F.col("component_id")).alias("component_id")))
 
 
+@frees_shuffles
 def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
                         text: str = "text") -> DataFrame:
     """The documents with one of each component, with all their columns."""

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotwise.llm.shingles import mixed
-from shotwise.session import ensure_local_checkpoint_dir, materialize
+from shotwise.session import ensure_local_checkpoint_dir, frees_shuffles, materialize
 
 LENGTH = 200
 ANCHOR = 32
@@ -211,6 +211,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             .unionAll(mixed_up.join(copied, ["anchor", "hash"], "left_semi").select(*columns)).unionAll(found))
 
 
+@frees_shuffles
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with what is left of its text in UTF-8.
 

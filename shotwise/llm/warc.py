@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shotwise.session import ensure_local_checkpoint_dir, materialize
+from shotwise.session import ensure_local_checkpoint_dir, frees_shuffles, materialize
 
 FILE_BYTES = 1 << 30
 RANGE_BYTES = 1 << 20
@@ -65,6 +65,7 @@ def merkle_levels(leaves: DataFrame) -> list[DataFrame]:
     return [*levels, _parents(levels[-1], F.lit(0).cast("long"))]
 
 
+@frees_shuffles
 def audit(original: DataFrame, replica: DataFrame, key: str, record: str) -> DataFrame:
     """The records in which a replica differs from the original.
 
