@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shotwise.operators import ordered
-from shotwise.session import materialize
+from shotwise.session import frees_shuffles, materialize
 from shotwise.sources.tables import SENTINEL, double_columns
 
 # Columns that differ between a shot and a repeat of it.
@@ -139,6 +139,7 @@ CLEAN_STEPS = ("unique", "consecutive_repeats", "rejects", "sparse_rows", "fill_
                "cycle_time", "interpolate", "coolant_backfill", "strength_mean")
 
 
+@frees_shuffles
 def clean_recipe(shots: DataFrame, rejects: DataFrame, observe: bool = False):
     """The ordered cleaning recipe.
 
