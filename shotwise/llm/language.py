@@ -30,12 +30,13 @@ def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang",
     """A dictionary per language from at most ``pieces`` texts of it, ``piece_chars`` characters of each.
 
     Texts are drawn by their hash, the same ones each time, and equal texts
-    count once.  Their words are mixed, so that a passage quoted in several
+    count once, also for the share that is drawn.  Their words are mixed, so that a passage quoted in several
     languages can't match as a whole.  Rows without text or language are left
     out.
     """
     known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-    counts = known.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(max_languages).collect()
+    texts = known.select(lang, F.xxhash64(text).alias("h")).distinct()
+    counts = texts.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(max_languages).collect()
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, 8 * pieces / r[1]))])

@@ -121,6 +121,13 @@ def test_language_of_held_out_texts(spark):
     assert [language.classify(t, learnt)["lang"] for t in (None, "", "12 !")] == ["und"] * 3
 
 
+def test_copies_of_one_text_leave_room_for_the_others_of_its_language(spark):
+    texts = [" ".join(prose(i, 30)) for i in range(50)]
+    copied = spark.range(40_000).select(F.lit(texts[0]).alias("text"))
+    docs = copied.unionAll(spark.createDataFrame([(t,) for t in texts[1:]], "text string")).withColumn("lang", F.lit("x"))
+    assert set(language.learn_dictionaries(docs)["x"].decode().split()) == {w for t in texts for w in t.split()}
+
+
 def test_exact_copies(spark):
     texts = [*ODD, " a", "same\n\ttext", "word " * 3000 + "end", None]
     plain = [re.sub(r"[\x20\x09-\x0d]+", " ", t or "") for t in texts]
