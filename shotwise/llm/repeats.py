@@ -11,6 +11,10 @@ its Burrows-Wheeler transform.  Intervals of suffixes with a common prefix are
 extended backwards, breadth first, which yields the common prefixes of
 neighbouring suffixes by increasing length.  The search stops at ``LENGTH``;
 neighbours without a value by then share at least so many bytes.
+
+An anchor can lie in a passage that very many documents quote, each in other
+surroundings.  The strings around such an anchor are counted by their 128-bit
+hashes instead, so that no task has to hold all of its fragments.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotwise.llm.shingles import mixed
@@ -27,9 +31,9 @@ from shotwise.session import ensure_local_checkpoint_dir, frees_shuffles, materi
 LENGTH = 200
 ANCHOR = 32
 SLAB = 1 << 22
-# Fragments of one anchor beyond which they are cut into runs of a few strings, each with the bytes that all of them share.
+# Different fragments of one anchor beyond which their strings are counted by hash.
 CROWDED = 2000
-RUN = 8
+DIGEST = 16
 BLOCK_ROWS = 4000
 FRAGMENTS = "array<struct<anchor: bigint, hash: bigint, start: bigint, stop: bigint, at: bigint>>"
 
@@ -143,40 +147,44 @@ def repeated_starts(pieces: list[bytes], length: int = LENGTH) -> list[np.ndarra
 SHIFTED = bytes(min(b + 1, 255) for b in range(256))
 
 
-def _pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Bytes of the wanted fragments with a block key that equal strings share."""
-    kind = "array<struct<block: bigint, start: bigint, single: boolean, bytes: binary>>"
+def _pieces(docs: DataFrame, wanted: DataFrame, hashed: bool = False) -> DataFrame:
+    """Bytes of the wanted fragments, or the hashes of their strings one after the other."""
+    kind = "array<struct<anchor: bigint, start: bigint, single: boolean, bytes: binary>>"
 
     @F.arrow_udf(kind)
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        out = []
+        out, digest = [], xxhash.xxh3_128_digest
         for text, own in zip(texts, lists):
-            data, found = text.as_py().encode("utf-8"), []
+            data, found = memoryview(text.as_py().encode("utf-8")), []
             for f in own.as_py():
-                if not f["crowded"]:
-                    found.append({"block": f["anchor"], "start": f["start"], "single": f["single"],
-                                  "bytes": data[f["start"] : f["stop"] + LENGTH - 1]})
-                    continue
-                low = f["start"]
-                while low < f["stop"]:
-                    run = (low - f["at"]) // RUN
-                    first = run * RUN + f["at"]  # runs lie alike around equal anchors
-                    high = min(first + RUN, f["stop"])
-                    core = data[first + RUN - 1 : first + LENGTH]
-                    found.append({"block": xxhash.xxh3_64_intdigest(core, run % 1024) - (1 << 63), "start": low,
-                                  "single": f["single"], "bytes": data[low : high + LENGTH - 1]})
-                    low = high
+                a, b = f["start"], f["stop"]
+                found.append({"anchor": f["anchor"], "start": a, "single": f["single"],
+                              "bytes": b"".join([digest(data[i : i + LENGTH]) for i in range(a, b)]) if hashed
+                              else bytes(data[a : b + LENGTH - 1])})
             out.append(found)
-        piece = pa.struct([("block", pa.int64()), ("start", pa.int64()), ("single", pa.bool_()), ("bytes", pa.binary())])
+        piece = pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("single", pa.bool_()), ("bytes", pa.binary())])
         return pa.array(out, pa.list_(piece))
 
-    lists = wanted.groupBy("key", "text_hash").agg(
-        F.collect_list(F.struct("anchor", "start", "stop", "at", "single", "crowded")).alias("own"))
+    lists = wanted.groupBy("key", "text_hash").agg(F.collect_list(F.struct("anchor", "start", "stop", "single")).alias("own"))
     texts = docs.join(lists.withColumnsRenamed({"key": "k", "text_hash": "h"}),
                       F.col("key").eqNullSafe(F.col("k")) & (F.xxhash64("text") == F.col("h")))
     return texts.select("key", F.col("h").alias("text_hash"), F.inline(cut(F.col("text"), F.col("own"))))
 
 
+def _counted(pieces: DataFrame) -> DataFrame:
+    """Runs of repeated strings in the fragments that occur once, from the hashes of all strings."""
+    each = F.transform(F.sequence(F.lit(0), (F.octet_length("bytes") / DIGEST).cast("int") - 1),
+                       lambda i: F.substring("bytes", i * DIGEST + 1, F.lit(DIGEST)))
+    strings = materialize(pieces, "strings").select("key", "text_hash", "start", "single", F.posexplode(each).alias("i", "string"))
+    repeated = materialize(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), "repeated")
+    found = strings.where("single").join(repeated, "string", "left_semi")
+    # Within a run, position and rank grow alike.
+    rank = F.row_number().over(Window.partitionBy("key", "text_hash", "start").orderBy("i"))
+    return (found.withColumn("run", F.col("i") - rank).groupBy("key", "text_hash", "start", "run")
+            .agg(F.min("i").alias("low"), F.max("i").alias("high"))
+            .select("key", "text_hash", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + 1).alias("stop")))
+
+
 def _search(block: pa.Table) -> pa.Table:
     """Runs of repeated strings in the fragments that occur once."""
     pieces, out = block.column("bytes").to_pylist(), []
@@ -198,13 +206,15 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                .where("n > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike")))
     shared = cut.join(anchors, "anchor").checkpoint()
     mixed_up = shared.where("not alike")
-    one = F.min(F.struct("key", "text_hash", "start", "stop", "at")).alias("one")
+    one = F.min(F.struct("key", "text_hash", "start", "stop")).alias("one")
     distinct = mixed_up.groupBy("anchor", "hash").agg(F.count("*").alias("n"), one).checkpoint()
-    crowded = distinct.groupBy("anchor").agg((F.count("*") > CROWDED).alias("crowded"))
-    wanted = distinct.join(crowded, "anchor").select("anchor", (F.col("n") == 1).alias("single"), "crowded", "one.*")
+    crowded = materialize(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("anchor"), "crowded")
+    wanted = distinct.select("anchor", (F.col("n") == 1).alias("single"), "one.*")
     blocks = 1 + distinct.count() // BLOCK_ROWS
-    found = (_pieces(docs, wanted).groupBy(F.pmod("block", F.lit(blocks)).alias("part"))
+    found = (_pieces(docs, wanted.join(crowded, "anchor", "left_anti")).groupBy(F.pmod("anchor", F.lit(blocks)).alias("part"))
              .applyInArrow(_search, "key long, text_hash long, start long, stop long"))
+    if not crowded.isEmpty():
+        found = found.unionAll(_counted(_pieces(docs, wanted.join(crowded, "anchor", "left_semi"), hashed=True)))
     copied = distinct.where("n > 1").select("anchor", "hash")
     columns = ["key", "text_hash", "start", "stop"]
     return (shared.where("alike").select(*columns)

@@ -91,6 +91,26 @@ def test_repeated_passages_go_byte_by_byte(spark, monkeypatch, crowded):
         assert sum(s.stop - s.start for s in got[k].spans) == len(gone)
 
 
+def test_no_task_searches_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    search, limit = repeats._search, 100
+
+    def bounded(block):
+        assert block.num_rows <= limit
+        return search(block)
+
+    monkeypatch.setattr(repeats, "_search", bounded)
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    monkeypatch.setattr(repeats, "BLOCK_ROWS", 10)
+    passage = " ".join(prose(1, 60))
+    texts = [" ".join(prose(2 * i, 40)) + passage + " ".join(prose(2 * i + 1, 40)) for i in range(10, 310)]
+    size = repeats.LENGTH
+    count = Counter(t[i : i + size] for t in texts for i in range(len(t) - size + 1))
+    for r in repeats.without_repeats(table(spark, texts)).collect():
+        t = texts[r.doc_id]
+        gone = {j for i in range(len(t) - size + 1) if count[t[i : i + size]] > 1 for j in range(i, i + size)}
+        assert {j for s in r.spans for j in range(s.start, s.stop)} == gone
+
+
 def test_near_copies_match_brute_force(spark):
     base, texts = prose(3, 300), [*ODD, "a b", "A  B", "a b c"]
     for k in range(40):  # a group of copies, each with some words changed
