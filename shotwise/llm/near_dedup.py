@@ -10,8 +10,8 @@ longer than the classic one must share several tokens with that of any linked
 set.  Of these, each class keeps the rarest, counted over all classes, so that
 a passage common to many texts brings none of them together.
 
-*Groups.*  Classes with the same prefix and size enter the index as one group.
-A large group of copies is not compared pair by pair.  First each member is
+*Groups.*  Each class enters the index by itself, but a large group of near
+copies is not compared pair by pair.  First each member is
 verified against a few likely neighbours, twice, which joins nearly everything
 that belongs together; then all pairs whose sides are still apart are compared.
 A parity bitmap of each set gives a lower bound of the difference, so that few
