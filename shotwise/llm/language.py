@@ -20,29 +20,31 @@ LETTER = re.compile(r"[^\W\d_]")
 LEVEL = 5
 BLOCK = 1 << 15
 MIN_MARGIN = 0.01
+# Dictionaries held ready at once; texts meet further ones in later passes.
+AT_ONCE = 200
 RESULT = "struct<lang: string, score: double, accepted: boolean>"
 
 _compressors: dict[int, list] = {}
 
 
 def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang", pieces: int = 100,
-                       piece_chars: int = 1000, max_languages: int = 200) -> dict[str, bytes]:
+                       piece_chars: int = 1000) -> dict[str, bytes]:
     """A dictionary per language from at most ``pieces`` texts of it, ``piece_chars`` characters of each.
 
+    The characters come from a place that depends on the text's hash, so that
+    an opening common to many texts doesn't fill the dictionary.
+
     Texts are drawn by their hash, the same ones each time, and equal texts
     count once, also for the share that is drawn.  Their words are mixed, so that a passage quoted in several
     languages can't match as a whole.  Rows without text or language are left
     out.
     """
     known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-    texts = known.select(lang, F.xxhash64(text).alias("h")).distinct()
-    counts = texts.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(max_languages).collect()
-    if not counts:
-        return {}
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, 8 * pieces / r[1]))])
-    drawn = (known.select(F.col(lang).alias("lang"), F.substring(text, 1, piece_chars).alias("piece"),
-                          F.xxhash64(text).alias("h"))
-             .where(F.pmod("h", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).dropDuplicates(["lang", "h"]))
+    known = known.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("h"))
+    counts = known.select("lang", "h").distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    first = 1 + F.pmod(F.xxhash64("h", F.lit(1)), F.greatest(F.length("text") - piece_chars, F.lit(0)) + 1).cast("int")
+    drawn = (known.join(F.broadcast(counts), "lang").where(F.pmod("h", F.lit(1 << 20)) < 8 * pieces / F.col("n") * (1 << 20))
+             .select("lang", "h", F.substring("text", first, F.lit(piece_chars)).alias("piece")).dropDuplicates(["lang", "h"]))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("h"), "h"))
     rows = drawn.withColumn("rank", rank).where(F.col("rank") <= pieces).collect()
     words: dict[str, list[str]] = {lang: [] for lang in sorted({r["lang"] for r in rows})}
@@ -66,15 +68,30 @@ def _for(dictionaries: dict[str, bytes]) -> list:
     return _compressors[key]
 
 
+def classify_all(texts: list[str | None], dictionaries: dict[str, bytes]) -> list[dict]:
+    """For each text the language whose dictionary compresses it best; ``und`` without letters or dictionaries."""
+    best: list[list] = [[] for _ in texts]
+    names = list(dictionaries)
+    for k in range(0, len(names), AT_ONCE):
+        compressors = _for({lang: dictionaries[lang] for lang in names[k : k + AT_ONCE]})
+        for own, text in zip(best, texts):
+            if text and LETTER.search(text):
+                data = text.lower().encode("utf-8")
+                blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
+                own[:] = sorted([*own, *((sum(len(compress(b)) for b in blocks), lang) for lang, compress in compressors)])[:2]
+    out = []
+    for sizes in best:
+        if not sizes:
+            out.append({"lang": "und", "score": 0.0, "accepted": False})
+            continue
+        margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
+        out.append({"lang": sizes[0][1], "score": margin / (margin + MIN_MARGIN), "accepted": margin >= MIN_MARGIN})
+    return out
+
+
 def classify(text: str | None, dictionaries: dict[str, bytes]) -> dict:
-    """The language whose dictionary compresses the whole text best; ``und`` without letters or dictionaries."""
-    if not text or not dictionaries or not LETTER.search(text):
-        return {"lang": "und", "score": 0.0, "accepted": False}
-    data = text.lower().encode("utf-8")
-    blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
-    sizes = sorted((sum(len(compress(b)) for b in blocks), lang) for lang, compress in _for(dictionaries))
-    margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
-    return {"lang": sizes[0][1], "score": margin / (margin + MIN_MARGIN), "accepted": margin >= MIN_MARGIN}
+    """The language of one text."""
+    return classify_all([text], dictionaries)[0]
 
 
 def language(text: Column, dictionaries: dict[str, bytes]) -> Column:
@@ -83,6 +100,6 @@ def language(text: Column, dictionaries: dict[str, bytes]) -> Column:
     @F.arrow_udf(RESULT)
     def identify(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])
-        return pa.array([classify(t.as_py(), dictionaries) for t in texts], kind)
+        return pa.array(classify_all(texts.to_pylist(), dictionaries), kind)
 
     return identify(text)

@@ -148,6 +148,20 @@ def test_copies_of_one_text_leave_room_for_the_others_of_its_language(spark):
     assert set(language.learn_dictionaries(docs)["x"].decode().split()) == {w for t in texts for w in t.split()}
 
 
+def test_every_language_is_learnt(spark):
+    texts = {f"l{k}": " ".join(f"{w}q{k}" for w in prose(k, 40)) for k in range(210)}
+    learnt = language.learn_dictionaries(spark.createDataFrame([(t, lang) for lang, t in texts.items()], "text string, lang string"))
+    assert set(learnt) == set(texts)
+    assert [x["lang"] for x in language.classify_all(list(texts.values()), learnt)] == list(texts)
+
+
+def test_a_shared_opening_does_not_fill_the_dictionary(spark):
+    opening, own = " ".join(["opening"] * 200), [" ".join(prose(i, 1000)) for i in range(30)]
+    docs = spark.createDataFrame([(f"{opening} {t}", "x") for t in own], "text string, lang string")
+    words = language.learn_dictionaries(docs)["x"].decode().split()
+    assert words.count("opening") < len(words) / 2
+
+
 def test_exact_copies(spark):
     texts = [*ODD, " a", "same\n\ttext", "word " * 3000 + "end", None]
     plain = [re.sub(r"[\x20\x09-\x0d]+", " ", t or "") for t in texts]
