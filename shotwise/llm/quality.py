@@ -83,11 +83,16 @@ class FactorisationMachine:
 
 def train(rows: list[tuple[str | None, float | None, int]], epochs: int = 12, rate: float = 0.1,
           seed: int = 0) -> FactorisationMachine:
+    """Fit to texts with their metadata and class; see ``train_vectors``."""
+    return train_vectors([(*features(text, m), int(y)) for text, m, y in rows], epochs, rate, seed)
+
+
+def train_vectors(vectors: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 12, rate: float = 0.1,
+                  seed: int = 0) -> FactorisationMachine:
     """Fit by AdaGrad on log loss; without rows every score is 0.5.  Both classes weigh alike."""
     size, draw = WORD_BUCKETS + STATISTICS, np.random.default_rng(seed)
     w, v, b = np.zeros(size), draw.normal(0, 0.01, (size, FACTORS)), 0.0
     gw, gv, gb = np.full(size, 1e-2), np.full((size, FACTORS), 1e-2), 1e-2
-    vectors = [(*features(text, m), int(y)) for text, m, y in rows]
     share = np.bincount([y for *_, y in vectors], minlength=2) / max(1, len(vectors))
     for _ in range(epochs):
         for k in draw.permutation(len(vectors)):
@@ -107,17 +112,27 @@ def train(rows: list[tuple[str | None, float | None, int]], epochs: int = 12, ra
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-        metadata: str = "n_chars", max_rows: int = 3000, max_bytes: int = 20_000) -> FactorisationMachine:
+        metadata: str = "n_chars", max_rows: int = 3000) -> FactorisationMachine:
     """Learn ``label`` (0 or 1) from at most ``max_rows`` labelled documents, the same ones each time.
 
-    Rows without key or label are left out; a longer text than ``max_bytes``
-    is not used for learning, but every text is scored whole.
+    Rows without key, label or text are left out, and of rows that share a key
+    one is used.  Texts of any length count whole: they become feature vectors
+    of at most 100 kB where they lie, and only these are collected.
     """
     chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).groupBy(key).agg(F.min(label).alias("_y"))
               .orderBy(F.xxhash64(key), key).limit(max_rows))
-    sample = (docs.where(F.octet_length(text) <= max_bytes).select(key, text, F.col(metadata).cast("double").alias("_m"))
-              .join(F.broadcast(chosen), key).select(key, text, "_m", "_y").limit(max_rows).collect())
-    return train([(r[1], r[2], r[3]) for r in sorted(sample, key=lambda r: (r[0], r[1]))])
+
+    @F.arrow_udf("struct<index: binary, value: binary>")
+    def vector(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        found = [features(t.as_py(), m.as_py()) for t, m in zip(texts, numbers)]
+        return pa.array([{"index": i.astype("i2").tobytes(), "value": x.astype("f4").tobytes()} for i, x in found],
+                        pa.struct([("index", pa.binary()), ("value", pa.binary())]))
+
+    one = F.min(F.struct(F.xxhash64(text).alias("h"), F.col(metadata).cast("double").alias("m"), F.col(text).alias("t"))).alias("one")
+    sample = (docs.where(F.col(text).isNotNull()).join(F.broadcast(chosen), key).groupBy(key, "_y").agg(one)
+              .select(F.col(key).alias("key"), "_y", vector(F.col("one.t"), F.col("one.m")).alias("v")).collect())
+    return train_vectors([(np.frombuffer(r["v"]["index"], "i2"), np.frombuffer(r["v"]["value"], "f4"), int(r["_y"]))
+                          for r in sorted(sample, key=lambda r: r["key"])])
 
 
 def quality_score(model: FactorisationMachine, text: Column, metadata: Column) -> Column:

@@ -49,6 +49,15 @@ def test_quality_learns_structure_and_scores_odd_texts(spark):
     assert all(0 <= s[0] <= 1 for s in scores)
 
 
+def test_quality_learns_from_long_texts_and_once_from_a_repeated_key(spark):
+    texts = [" ".join(prose(i, 6000)) if i % 2 else "!! ".join(prose(i, 6000)).upper() for i in range(40)]
+    docs = spark.createDataFrame([(i, t, 500) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    copies = spark.range(5000).select(F.lit(0).cast("long").alias("doc_id"), F.lit("A!!").alias("text"), F.lit(3).cast("long").alias("n_chars"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    model = quality.fit(copies.unionAll(docs), labels)
+    assert model.score(" ".join(prose(51, 6000)), 500.0) > 0.7 and model.score("!! ".join(prose(52, 6000)).upper(), 500.0) < 0.3
+
+
 def test_factorisation_machine_equals_the_sum_over_pairs():
     model = quality.train([("a b c", 1.0, 1), ("d e", 2.0, 0)], epochs=3)
     i, x = quality.features("a b d", 3.0)
