@@ -27,13 +27,14 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from shotwise.llm.caches import WordCache, keep_only
+
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A space before white space or the end belongs to a longer run of white space.
 SPACE_IN_RUN = re.compile(r" (?:\s|\Z)")
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 # One of these after a letter is always a word of its own.
 END_MARKS = frozenset(".,;:!?")
-MAX_CACHED_WORDS = 300_000
 
 _codecs: dict[int, Codec] = {}
 
@@ -50,26 +51,6 @@ def split_before_words(text: str) -> list[str]:
     return SPACE_BEFORE_WORD.split(text) if SPACE_IN_RUN.search(text) else text.split(" ")
 
 
-class WordCache(dict):
-    """Ids (as bytes) by word; a word met for the first time is encoded.
-
-    Two generations bound the memory: when the young one is full, it becomes
-    the old one, and words met again move back.
-    """
-
-    def __init__(self, make):
-        super().__init__()
-        self.make, self.old = make, {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.old.get(word) or self.make(word)
-        if len(self) >= MAX_CACHED_WORDS:
-            self.old = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
-
-
 class Codec:
     """Encoder and decoder of one vocabulary file."""
 
@@ -127,7 +108,8 @@ class Codec:
                 heapq.heappush(queue, (r, h))
         return array("i", [i for i in ids if i >= 0]).tobytes()
 
-    def _encode_plain(self, text: str) -> bytes:
+    def encode_plain(self, text: str) -> bytes:
+        """Token ids as int32 bytes; the strings of special tokens are plain text."""
         words = split_before_words(text)
         return self._encode_words(words[0]) + b"".join(map(self.after_space.__getitem__, words[1:]))
 
@@ -136,9 +118,9 @@ class Codec:
         if not text:
             return b""
         if self.special_pattern is None or not self.special_pattern.search(text):
-            return self._encode_plain(text)
+            return self.encode_plain(text)
         parts = self.special_pattern.split(text)
-        return b"".join(self.special.get(p) or self._encode_plain(p) for p in parts if p)
+        return b"".join(self.special.get(p) or self.encode_plain(p) for p in parts if p)
 
     def decode(self, ids) -> str:
         return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -165,6 +147,7 @@ def encode(text: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         codec = _codec(vocabulary)
+        keep_only(codec.words, codec.after_space)
         encoded = [codec.encode(t) for t in texts.to_pylist()]
         ends = np.fromiter(accumulate(len(e) // 4 for e in encoded), "i4", len(encoded))
         ids = pa.array(np.frombuffer(b"".join(encoded), "i4"))

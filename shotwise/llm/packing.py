@@ -21,7 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shotwise.llm.bpe import WORD_PATTERN, WordCache, split_before_words
+from shotwise.llm.bpe import WORD_PATTERN, split_before_words
+from shotwise.llm.caches import WordCache
 
 SCHEMA = ("ids binary, n_tokens int, cumulative_lengths array<int>, "
           "segments array<struct<doc_id: bigint, first_token: bigint>>")

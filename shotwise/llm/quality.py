@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shotwise.llm.caches import WordCache, keep_only
+
 WORD_BUCKETS = 1 << 14
 STATISTICS = 14
 FACTORS = 8
@@ -31,15 +33,7 @@ for _b in range(256):
                  else 3 if _c.isspace() else 4] = 1
 
 
-class _Buckets(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
-            self.clear()
-        b = self[word] = zlib.crc32(word) % WORD_BUCKETS
-        return b
-
-
-_buckets = _Buckets()
+_buckets = WordCache(lambda word: zlib.crc32(word) % WORD_BUCKETS)
 
 
 def statistics(data: bytes, words: list[bytes], metadata: list[float]) -> list[float]:
@@ -58,6 +52,7 @@ def features(text: str | None, metadata: float | None) -> tuple[np.ndarray, np.n
     """Indices and values; words come first, statistics after them.  Null counts as an empty text or 0."""
     data = (text or "").encode("utf-8")
     words = data.split()
+    keep_only(_buckets)
     stats = np.minimum(statistics(data, words, [metadata or 0.0]), 8)
     buckets, counts = np.unique(np.fromiter(map(_buckets.__getitem__, words), "i4", len(words)), return_counts=True)
     values = np.sqrt(counts / max(1, len(words)))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotwise.llm import bpe, decontaminate, exact_dedup, language, near_dedup, packing, quality, repeats, sharding
+from shotwise.llm import (alignment, bpe, decontaminate, exact_dedup, language, line_dedup, near_dedup, packing, quality,
+                          repeats, sharding)
 from shotwise.sources.tables import read_table
 
 KEEP_SCORE = 0.3
@@ -84,3 +85,14 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier document has too."""
+    cut = line_dedup.without_repeated_lines(read_table(spark, base, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary line up in every document."""
+    return alignment.aligned_tokens(read_table(spark, base, "documents"), alignment.load_tokenizers(spark))

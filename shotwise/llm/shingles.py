@@ -5,21 +5,14 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from shotwise.llm.caches import WordCache, keep_only
+
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-MAX_CACHED_WORDS = 500_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                         0xFF51AFD7ED558CCD, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], "u8")
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        h = self[word] = xxhash.xxh3_64_digest(word)
-        return h
-
-
-_hashes = _WordHashes()
+_hashes = WordCache(xxhash.xxh3_64_digest)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -36,6 +29,7 @@ def words_of(text: str | None, table: bytes = LOWER) -> list[bytes]:
 
 def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
     """A 64-bit hash for each run of ``width`` words, in text order; a shorter text is one run, an empty one none."""
+    keep_only(_hashes)
     hashed = np.frombuffer(b"".join(map(_hashes.__getitem__, words)), "u8")
     n = len(words) - width + 1
     if n < 1:
