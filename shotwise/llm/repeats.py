@@ -13,8 +13,9 @@ neighbouring suffixes by increasing length.  The search stops at ``LENGTH``;
 neighbours without a value by then share at least so many bytes.
 
 An anchor can lie in a passage that very many documents quote, each in other
-surroundings.  The strings around such an anchor are counted by their 128-bit
-hashes instead, so that no task has to hold all of its fragments.
+surroundings.  The strings around such an anchor are counted by 128-bit hashes
+instead, in stretches first and one by one only where that decides nothing, so
+that no task has to hold all of its fragments.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ ANCHOR = 32
 SLAB = 1 << 22
 # Different fragments of one anchor beyond which their strings are counted by hash.
 CROWDED = 2000
-DIGEST = 16
+STRETCH = 13
 BLOCK_ROWS = 4000
 FRAGMENTS = "array<struct<anchor: bigint, hash: bigint, start: bigint, stop: bigint, at: bigint>>"
 
@@ -147,42 +148,79 @@ def repeated_starts(pieces: list[bytes], length: int = LENGTH) -> list[np.ndarra
 SHIFTED = bytes(min(b + 1, 255) for b in range(256))
 
 
-def _pieces(docs: DataFrame, wanted: DataFrame, hashed: bool = False) -> DataFrame:
-    """Bytes of the wanted fragments, or the hashes of their strings one after the other."""
-    kind = "array<struct<anchor: bigint, start: bigint, single: boolean, bytes: binary>>"
+def _pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted fragments with their bytes."""
+    kind = "array<struct<anchor: bigint, start: bigint, stop: bigint, at: bigint, single: boolean, crowded: boolean, bytes: binary>>"
+    columns = ["anchor", "start", "stop", "at", "single", "crowded"]
 
     @F.arrow_udf(kind)
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        out, digest = [], xxhash.xxh3_128_digest
+        out = []
         for text, own in zip(texts, lists):
-            data, found = memoryview(text.as_py().encode("utf-8")), []
-            for f in own.as_py():
-                a, b = f["start"], f["stop"]
-                found.append({"anchor": f["anchor"], "start": a, "single": f["single"],
-                              "bytes": b"".join([digest(data[i : i + LENGTH]) for i in range(a, b)]) if hashed
-                              else bytes(data[a : b + LENGTH - 1])})
-            out.append(found)
-        piece = pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("single", pa.bool_()), ("bytes", pa.binary())])
+            data = text.as_py().encode("utf-8")
+            out.append([f | {"bytes": data[f["start"] : f["stop"] + LENGTH - 1]} for f in own.as_py()])
+        piece = pa.struct([*((c, pa.int64()) for c in columns[:4]), *((c, pa.bool_()) for c in columns[4:]), ("bytes", pa.binary())])
         return pa.array(out, pa.list_(piece))
 
-    lists = wanted.groupBy("key", "text_hash").agg(F.collect_list(F.struct("anchor", "start", "stop", "single")).alias("own"))
+    lists = wanted.groupBy("key", "text_hash").agg(F.collect_list(F.struct(*columns)).alias("own"))
     texts = docs.join(lists.withColumnsRenamed({"key": "k", "text_hash": "h"}),
                       F.col("key").eqNullSafe(F.col("k")) & (F.xxhash64("text") == F.col("h")))
     return texts.select("key", F.col("h").alias("text_hash"), F.inline(cut(F.col("text"), F.col("own"))))
 
 
+def _name(*parts: Column) -> Column:
+    """128 bits that name some bytes."""
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("a"), F.xxhash64(F.lit(2), *parts).alias("b"))
+
+
+def _stretches(pieces: DataFrame) -> DataFrame:
+    """The strings of each fragment in stretches of ``STRETCH``, by how far the anchor lies behind their start.
+
+    Equal strings lie in stretches of the same number.  ``core`` names the bytes
+    that all strings of such a stretch hold, ``hull`` those that any of them holds.
+    """
+    first = F.col("at") - F.col("start") - F.col("number") * STRETCH - (STRETCH - 1)
+    low, high = F.greatest(first, F.lit(0)), F.least(first + STRETCH - 1, F.col("stop") - F.col("start") - 1)
+    numbered = pieces.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit((LENGTH - ANCHOR) // STRETCH))))
+    placed = numbered.withColumns({"first": first, "low": low, "high": high}).where("low <= high")
+
+    def part(start: Column, size: Column) -> Column:
+        return F.substring("bytes", (start + 1).cast("int"), size.cast("int"))
+
+    hull = part(F.col("low"), F.col("high") - F.col("low") + LENGTH)
+    core = part(F.col("first") + STRETCH - 1, F.lit(LENGTH - STRETCH + 1))
+    return placed.select("key", "text_hash", "single", (F.col("start") + F.col("low")).alias("start"),
+                         (F.col("start") + F.col("high") + 1).alias("stop"), _name("anchor", "number", core).alias("core"),
+                         _name("anchor", "number", F.col("low") - F.col("first"), hull).alias("hull"), hull.alias("bytes"),
+                         F.monotonically_increasing_id().alias("row"))
+
+
 def _counted(pieces: DataFrame) -> DataFrame:
-    """Runs of repeated strings in the fragments that occur once, from the hashes of all strings."""
-    each = F.transform(F.sequence(F.lit(0), (F.octet_length("bytes") / DIGEST).cast("int") - 1),
-                       lambda i: F.substring("bytes", i * DIGEST + 1, F.lit(DIGEST)))
-    strings = materialize(pieces, "strings").select("key", "text_hash", "start", "single", F.posexplode(each).alias("i", "string"))
-    repeated = materialize(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), "repeated")
-    found = strings.where("single").join(repeated, "string", "left_semi")
+    """Runs of repeated strings in the fragments that occur once, whatever number of them shares an anchor.
+
+    A stretch whose hull occurs again is repeated as a whole, and one whose core
+    doesn't occur again holds no repeated string.  Only the strings of the
+    others are counted one by one.
+    """
+    columns = ["key", "text_hash", "start", "stop"]
+    parts = materialize(_stretches(pieces), "stretches")
+    hulls = materialize(parts.groupBy("hull").agg(F.count("*").alias("n"), F.min(F.struct("row", "core", "single")).alias("one"))
+                        .select("hull", "n", "one.*"), "hulls")
+    whole = parts.where("single").join(hulls.where("n > 1").select("hull"), "hull", "left_semi")
+    cores = hulls.groupBy("core").agg(F.count("*").alias("hulls")).where("hulls > 1").select("core")
+    unsure = hulls.join(cores, "core", "left_semi").select("row", (F.col("single") & (F.col("n") == 1)).alias("wanted"))
+    string = _name(F.substring(F.col("bytes"), F.col("i") + 1, F.lit(LENGTH)))
+    each = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - LENGTH)).alias("i")
+    strings = (parts.join(unsure, "row").select("key", "text_hash", "start", "row", "wanted", "bytes", each)
+               .select("key", "text_hash", "start", "row", "wanted", "i", string.alias("string")))
+    strings = materialize(strings, "strings")
+    repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     # Within a run, position and rank grow alike.
-    rank = F.row_number().over(Window.partitionBy("key", "text_hash", "start").orderBy("i"))
-    return (found.withColumn("run", F.col("i") - rank).groupBy("key", "text_hash", "start", "run")
-            .agg(F.min("i").alias("low"), F.max("i").alias("high"))
+    rank = F.row_number().over(Window.partitionBy("row").orderBy("i"))
+    runs = (strings.where("wanted").join(repeated, "string", "left_semi").withColumn("run", F.col("i") - rank)
+            .groupBy("key", "text_hash", "start", "row", "run").agg(F.min("i").alias("low"), F.max("i").alias("high"))
             .select("key", "text_hash", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + 1).alias("stop")))
+    return whole.select(*columns).unionAll(runs)
 
 
 def _search(block: pa.Table) -> pa.Table:
@@ -204,17 +242,20 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     cut = materialize(cut, "fragments")
     anchors = (cut.groupBy("anchor").agg(F.count("*").alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high"))
                .where("n > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike")))
-    shared = cut.join(anchors, "anchor").checkpoint()
+    shared = materialize(cut.join(anchors, "anchor"), "shared")
     mixed_up = shared.where("not alike")
-    one = F.min(F.struct("key", "text_hash", "start", "stop")).alias("one")
-    distinct = mixed_up.groupBy("anchor", "hash").agg(F.count("*").alias("n"), one).checkpoint()
-    crowded = materialize(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("anchor"), "crowded")
-    wanted = distinct.select("anchor", (F.col("n") == 1).alias("single"), "one.*")
+    one = F.min(F.struct("key", "text_hash", "start", "stop", "at")).alias("one")
+    distinct = materialize(mixed_up.groupBy("anchor", "hash").agg(F.count("*").alias("n"), one), "distinct")
+    crowded = materialize(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED)
+                          .select("anchor", F.lit(True).alias("crowded")), "crowded")
+    wanted = (distinct.select("anchor", (F.col("n") == 1).alias("single"), "one.*").join(crowded, "anchor", "left")
+              .withColumn("crowded", F.coalesce("crowded", F.lit(False))))
+    pieces = materialize(_pieces(docs, wanted), "pieces")
     blocks = 1 + distinct.count() // BLOCK_ROWS
-    found = (_pieces(docs, wanted.join(crowded, "anchor", "left_anti")).groupBy(F.pmod("anchor", F.lit(blocks)).alias("part"))
+    found = (pieces.where("not crowded").groupBy(F.pmod("anchor", F.lit(blocks)).alias("part"))
              .applyInArrow(_search, "key long, text_hash long, start long, stop long"))
     if not crowded.isEmpty():
-        found = found.unionAll(_counted(_pieces(docs, wanted.join(crowded, "anchor", "left_semi"), hashed=True)))
+        found = found.unionAll(_counted(pieces.where("crowded")))
     copied = distinct.where("n > 1").select("anchor", "hash")
     columns = ["key", "text_hash", "start", "stop"]
     return (shared.where("alike").select(*columns)
