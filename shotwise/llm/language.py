@@ -8,7 +8,6 @@ two smallest results lie close together the decision is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from random import Random
 
 import pyarrow as pa
@@ -16,7 +15,6 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 LEVEL = 5
 BLOCK = 1 << 15
 MIN_MARGIN = 0.01
@@ -75,7 +73,7 @@ def classify_all(texts: list[str | None], dictionaries: dict[str, bytes]) -> lis
     for k in range(0, len(names), AT_ONCE):
         compressors = _for({lang: dictionaries[lang] for lang in names[k : k + AT_ONCE]})
         for own, text in zip(best, texts):
-            if text and LETTER.search(text):
+            if text and any(map(str.isalpha, text)):
                 data = text.lower().encode("utf-8")
                 blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
                 own[:] = sorted([*own, *((sum(len(compress(b)) for b in blocks), lang) for lang, compress in compressors)])[:2]

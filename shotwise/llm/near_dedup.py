@@ -139,9 +139,9 @@ def _neighbours(entries: DataFrame, turn: int, percent: int) -> DataFrame:
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with the component of its text.
 
-    Returns ``key``, ``text_hash``, ``n_shingles`` and ``component_id``, the
-    smallest key of all documents reachable by links of at least ``percent``
-    Jaccard similarity.  Words are split at ASCII white space with A-Z in lower
+    Returns ``key``, ``n_shingles``, ``component_id``, the smallest key of all
+    documents reachable by links of at least ``percent`` Jaccard similarity, and
+    ``text_hash``.  Words are split at ASCII white space with A-Z in lower
     case.  Texts of fewer words than ``width`` are one shingle; null texts and
     those without words are linked with nothing.  Null keys are never a
     component's name unless it has no other.
@@ -190,8 +190,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     names = whole.groupBy("component").agg(F.min("least").alias("component_id"))
     found = whole.join(names, "component").select("digest", "component_id")
     return (rows.select("key", "text_hash", "n", "digest").join(found, "digest", "left")
-            .select(F.col("key").alias(key), "text_hash", F.col("n").cast("long").alias("n_shingles"),
-                    F.when(F.col("n") == 0, F.col("key")).otherwise(F.col("component_id")).alias("component_id")))
+            .select(F.col("key").alias(key), F.col("n").cast("long").alias("n_shingles"),
+                    F.when(F.col("n") == 0, F.col("key")).otherwise(F.col("component_id")).alias("component_id"), "text_hash"))
 
 
 @frees_shuffles
@@ -204,8 +204,11 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key:
 
 def keep_rows(docs: DataFrame, kept: DataFrame, key: str, text: str) -> DataFrame:
     """Rows of ``docs`` whose key and ``text_hash`` are in ``kept``, each once, with the columns of ``docs``."""
-    kept = kept.select(F.col(key).alias("_kept"), F.col("text_hash").alias("_hash")).groupBy("_kept", "_hash").count().checkpoint()
-    out = docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")) & (F.xxhash64(text) == F.col("_hash")), "left_semi")
-    if kept.where("count > 1").isEmpty():
+    unused = "_" * (1 + max(map(len, docs.columns)))  # longer than any name in docs
+    name, found, times = (unused + c for c in ("key", "hash", "times"))
+    kept = (kept.select(F.col(key).alias(name), F.col("text_hash").alias(found)).groupBy(name, found)
+            .agg(F.count("*").alias(times)).checkpoint())
+    out = docs.join(kept, F.col(key).eqNullSafe(F.col(name)) & (F.xxhash64(text) == F.col(found)), "left_semi")
+    if kept.where(F.col(times) > 1).isEmpty():
         return out
-    return out.withColumn("_hash", F.xxhash64(text)).dropDuplicates([key, "_hash"]).drop("_hash")
+    return out.withColumn(found, F.xxhash64(text)).dropDuplicates([key, found]).drop(found)

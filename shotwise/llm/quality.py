@@ -124,7 +124,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                         pa.struct([("index", pa.binary()), ("value", pa.binary())]))
 
     one = F.min(F.struct(F.xxhash64(text).alias("h"), F.col(metadata).cast("double").alias("m"), F.col(text).alias("t"))).alias("one")
-    sample = (docs.where(F.col(text).isNotNull()).join(F.broadcast(chosen), key).groupBy(key, "_y").agg(one)
+    sample = (docs.select(key, text, metadata).where(F.col(text).isNotNull()).join(F.broadcast(chosen), key).groupBy(key, "_y").agg(one)
               .select(F.col(key).alias("key"), "_y", vector(F.col("one.t"), F.col("one.m")).alias("v")).collect())
     return train_vectors([(np.frombuffer(r["v"]["index"], "i2"), np.frombuffer(r["v"]["value"], "f4"), int(r["_y"]))
                           for r in sorted(sample, key=lambda r: r["key"])])

@@ -147,7 +147,7 @@ def test_language_of_held_out_texts(spark):
     learnt = language.learn_dictionaries(spark.createDataFrame([*rows, (None, "x"), ("abc", None)], "text string, lang string"))
     assert set(learnt) == {"x", "y"}
     assert all(language.classify(f(i), learnt)["lang"] == lang for lang, f in make.items() for i in range(100, 120))
-    assert [language.classify(t, learnt)["lang"] for t in (None, "", "12 !")] == ["und"] * 3
+    assert [language.classify(t, learnt)["lang"] for t in (None, "", "12 !", "½ ² Ⅷ ①")] == ["und"] * 4
 
 
 def test_copies_of_one_text_leave_room_for_the_others_of_its_language(spark):
@@ -188,6 +188,16 @@ def test_filters_keep_columns_and_drop_repeated_rows(spark):
     assert near_dedup.without_near_copies(docs).count() == 3
 
 
+def test_filters_and_fitting_ignore_clashing_columns(spark):
+    names = ["_hash", "_kept", "_y", "_key", "count", "key", "n", "quality"]
+    docs = table(spark, ["a b", "a b", "c", None], [1, 1, 2, 3]).withColumns({c: F.lit("x") for c in names})
+    for kept in (exact_dedup.without_copies(docs), near_dedup.without_near_copies(docs)):
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert 0 <= quality.fit(docs.withColumn("n_chars", F.lit(3)), labels).score("a b", 3.0) <= 1
+    assert near_dedup.near_copies(docs).columns == ["doc_id", "n_shingles", "component_id", "text_hash"]
+
+
 def test_chunks_make_up_the_text(spark):
     text = " ".join(prose(5, 5000)) + "é" * 9000
     got = spark.createDataFrame([(text,)], "t string").select(exact_dedup.chunks(F.col("t"))).first()[0]
