@@ -35,7 +35,7 @@ SLAB = 1 << 22
 # Different fragments of one anchor beyond which their strings are counted by hash.
 CROWDED = 2000
 STRETCH = 13
-BLOCK_ROWS = 4000
+BLOCK_ROWS = 1000
 FRAGMENTS = "array<struct<anchor: bigint, hash: bigint, start: bigint, stop: bigint, at: bigint>>"
 
 
@@ -99,13 +99,17 @@ def sorted_suffixes(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     first = np.zeros(n, "u8")
     for i in range(8):
         first = first << np.uint64(8) | np.where(place + i < ends, padded[i : i + n], 0).astype("u8")
-    rank = np.unique(first, return_inverse=True)[1] + 1
-    reach = 8
+    key, reach = first, 8
     while reach < 256:
-        later = np.where(place + reach < ends, rank[np.minimum(place + reach, n - 1)], 0)
-        rank = np.unique(rank << 32 | later, return_inverse=True)[1] + 1
+        order = np.argsort(key)
+        ranked = key[order]
+        rank = np.empty(n, "i8")
+        rank[order] = np.cumsum(np.append(True, ranked[1:] != ranked[:-1]))
+        key = rank << 32
+        inside = np.flatnonzero(place + reach < ends)
+        key[inside] |= rank[inside + reach]
         reach *= 2
-    return np.argsort(rank, kind="stable")
+    return np.argsort(key, kind="stable")
 
 
 def repeated_starts(pieces: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
@@ -128,7 +132,7 @@ def repeated_starts(pieces: list[bytes], length: int = LENGTH) -> list[np.ndarra
         image, owner, letter = back[rows[keep]], owner[keep], before[rows[keep]]
         if not len(image):
             break
-        order = np.argsort(image)
+        order = np.argsort(letter, kind="stable")  # within a letter, images are in order already
         image, owner, letter = image[order], owner[order], letter[order]
         edge = np.flatnonzero((np.diff(owner) != 0) | (np.diff(letter) != 0) | (np.diff(image) != 1))
         low, high = image[np.append(0, edge + 1)], image[np.append(edge, len(image) - 1)] + 1
