@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-MOST = 100_000
+MOST = 200_000
 LONGEST = 40
 
 _live: list[WordCache] = []
