@@ -25,8 +25,14 @@ def ingest_shots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_shots(spark: SparkSession, base: str) -> DataFrame:
-    """Shots unfit for analysis with every reason that applies (the ingest job's side table)."""
-    return ig.quarantine(ig.read_delivered(spark, base))
+    """Shots unfit for analysis with every reason that applies: the side table that the ingest job writes.
+
+    The main table, written beside it, still receives every shot.
+    """
+    ensure_local_checkpoint_dir(spark)
+    side = shared_dir(spark, "quarantine")
+    ig.run_ingest(spark, base, shared_dir(spark, "shots"), side)
+    return spark.read.parquet(side)
 
 
 def upsert_shots(spark: SparkSession, base: str) -> DataFrame:
