@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from shotwise.llm.caches import WordCache
 SCHEMA = ("ids binary, n_tokens int, cumulative_lengths array<int>, "
           "segments array<struct<doc_id: bigint, first_token: bigint>>")
 END = 50256
+LONG_WORD = 50_000
 
 _tokenizers: dict[int, Tokenizer] = {}
 
@@ -40,7 +42,11 @@ class Tokenizer:
         self.after_space = WordCache(lambda word: self._ids(" " + word))
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.coding.encode_ordinary(text), "<u2").tobytes()
+        if len(text) < LONG_WORD:
+            return np.array(self.coding.encode_ordinary(text), "<u2").tobytes()
+        # The library's own split runs out of stack on very long words.
+        pieces = regex.findall(WORD_PATTERN, text)
+        return b"".join([np.array(self.coding._encode_single_piece(p), "<u2").tobytes() for p in pieces])
 
     def encode(self, text: str | None) -> bytes:
         if not text:

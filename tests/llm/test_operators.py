@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -227,6 +228,14 @@ def test_packed_rows_hold_every_token_once(spark):
         assert whole == encode(text) + (50256).to_bytes(2, "little")
 
 
+def test_very_long_words_are_packed_like_others():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        tokenizer = packing.Tokenizer(f.read())
+    for word in ("q" * 60_000 + "1" * 9, "ab" * 30_000 + "!?", "x" + "é" * 60_000):
+        assert tokenizer.encode("a " + word) == tokenizer.encode("a") + np.array(tokenizer.coding.encode_ordinary(" " + word), "<u2").tobytes()
+    assert len(tokenizer.encode("q" * 1_000_000)) > 100_000
+
+
 def test_best_fit_places_each_piece_in_the_fullest_row():
     draw = random.Random(2)
     for _ in range(100):
