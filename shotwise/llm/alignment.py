@@ -92,6 +92,8 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray)
     middle = (low + high) // 2
     at = middle
     while len(low):
+        order = np.argsort(at)  # neighbouring searches touch the same memory
+        low, high, middle, at = low[order], high[order], middle[order], at[order]
         # The next end in b from here, then the next one in a from there: equal, or the search goes on.
         j = np.searchsorted(b, a[at])
         goal = b[np.minimum(j, len(b) - 1)]
@@ -148,7 +150,7 @@ def align_block(pair: TokenizerPair, keys: list, texts: list[str | None]) -> dic
     coded = [pair.encode(t) for t in texts]
     n_a, n_b = (np.array([len(c[k]) for c in coded], "i8") for k in (0, 1))
     a, b = (np.concatenate([c[k] for c in coded]).astype("i8") for k in (0, 1))
-    ends_a, ends_b = np.cumsum(pair.size_a[a]), np.cumsum(pair.size_b[b])
+    ends_a, ends_b = np.cumsum(pair.size_a[a], dtype="i4"), np.cumsum(pair.size_b[b], dtype="i4")
     last_a, last_b = np.cumsum(n_a), np.cumsum(n_b)
     whole = align(ends_a, ends_b, (last_a - n_a)[n_a > 0])
     links_a, links_b = whole.links()
