@@ -5,16 +5,20 @@ texts form a component.  The join collapses before it compares: equal sets
 become one class, and only classes that share a token of their prefixes can be
 linked.
 
-*Prefixes.*  The tokens of a set are ordered by hash, and a prefix a little
-longer than the classic one must share several tokens with that of any linked
-set.  Of these, each class keeps the rarest, counted over all classes, so that
-a passage common to many texts brings none of them together.
-
-*Groups.*  Each class enters the index by itself, but a large group of near
-copies is not compared pair by pair.  First each member is
-verified against a few likely neighbours, twice, which joins nearly everything
-that belongs together; then all pairs whose sides are still apart are compared.
-A parity bitmap of each set gives a lower bound of the difference, so that few
+*Likely neighbours.*  The tokens of a set are ordered by hash, and a prefix a
+little longer than the classic one must share several tokens with that of any
+linked set.  Of these, each class keeps the rarest, counted over all classes, so
+that a passage common to many texts brings none of them together.  Each class is
+verified against a few others under its tokens, twice, which joins nearly
+everything that belongs together without comparing a large group pair by pair.
+
+*Groups.*  What is still apart goes through a grouped prefix join.  Whole sets
+are ordered by how many of them hold a token, the rarest first, and classes of
+one size and with one prefix become a group.  Groups that share a token are
+paired if their sizes and the places of the token leave room for enough common
+tokens.  Only then are their members paired, and verified.  Texts made from one
+template that differ too much never meet: their own tokens fill the prefix.  A
+parity bitmap of each set gives a lower bound of the difference, so that few
 pairs need their sets.  No link between two components is lost.
 """
 
@@ -135,6 +139,55 @@ def _neighbours(entries: DataFrame, turn: int, percent: int) -> DataFrame:
     return near.withColumn("r", F.row_number().over(best)).where(F.col("r") <= NEIGHBOURS).select("a", "b")
 
 
+def _groups(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """The sets with the ``group`` of those in one part that have the same size and the same prefix.
+
+    ``prefix`` holds the tokens that other sets have too, the rarest first, and
+    ``alone`` the number of those before them that no other set has.  Sets with
+    too many of these are linked with nothing and left out.
+    """
+    tokens = sets.select("id", F.explode("hashes").alias("token"))
+    shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    common = tokens.join(shared, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("common"))
+    alone = (F.col("n") - F.size("common")).alias("alone")
+    room = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    found = (common.join(placed.select("id", "n", F.col("part.component").alias("component")), "id")
+             .select("id", "n", "component", alone, room.alias("room"), "common").where("alone < room")
+             .select("id", "n", "component", "alone", F.slice("common.token", 1, F.col("room") - F.col("alone")).alias("prefix")))
+    return found.withColumn("group", F.sha2(F.to_json(F.struct("component", "n", "alone", "prefix")), 256))
+
+
+def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of groups in different parts whose sizes and prefixes allow a link.
+
+    The smaller side has a shorter prefix, as it must share more of its tokens.
+    Size classes split the groups under a frequent token.
+    """
+
+    def size_class(n: Column) -> Column:
+        return F.floor(F.log(n) / float(np.log(100 / percent))).cast("int")
+
+    once = groups.dropDuplicates(["group"]).select("group", "component", "n", "alone", F.posexplode("prefix").alias("at", "token"))
+    entries = once.withColumn("left", F.col("n") - F.col("alone") - F.col("at")).drop("alone", "at")
+    largest = F.floor(F.col("n") * 100 / percent)
+    small = (entries.where(F.col("left") * (100 + percent) >= 2 * F.col("n") * percent)
+             .withColumn("size", F.explode(F.sequence(size_class(F.col("n")), size_class(largest)))))
+    a, b = small.alias("a"), entries.withColumn("size", size_class(F.col("n"))).alias("b")
+    enough = F.least("a.left", "b.left") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
+    return (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.size") == F.col("b.size")) & enough
+                   & (F.col("a.n") <= F.col("b.n")) & (F.col("a.component") != F.col("b.component")))
+            .select(F.col("a.group").alias("a"), F.col("b.group").alias("b")).distinct())
+
+
+def _members(pairs: DataFrame, groups: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of the members of paired groups, without those that their bitmaps rule out."""
+    members = groups.select("group", "id").join(placed, "id").select("group", F.struct("id", "n", "bits").alias("member"))
+    return (pairs.join(members.select(F.col("group").alias("a"), F.col("member").alias("own")), "a")
+            .join(members.select(F.col("group").alias("b"), F.col("member").alias("other")), "b")
+            .select(F.col("own").alias("a"), F.col("other").alias("b")).where(_may_link(percent))
+            .select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct())
+
+
 @frees_shuffles
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with the component of its text.
@@ -178,11 +231,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     again = _verified(_neighbours(_apart(index, _placed(facts, stars)), 1, percent), sets, percent)
     stars = components(_edges(stars).unionAll(again))
 
-    # Whatever is still apart is compared in full.
-    entries = _apart(index, _placed(facts, stars)).checkpoint()
-    crossing = (entries.where("part != high").alias("a").join(
-        entries.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("a.part") < F.col("b.part")) & _may_link(percent))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+    # Whatever is still apart is compared in groups.
+    placed = _placed(facts, stars)
+    apart = _apart(index, placed).select("id").distinct().checkpoint()
+    groups = _groups(sets.join(apart, "id", "left_semi"), placed, percent).checkpoint()
+    crossing = _members(_group_pairs(groups, percent), groups, placed, percent)
     joined = components(_edges(stars).unionAll(_verified(crossing, sets, percent)))
 
     whole = (classes.join(joined, F.col("id") == F.col("node"), "left")
