@@ -2,18 +2,18 @@
 
 Order-dependent steps (consecutive repeats, neighbour interpolation and
 back-filling) run through :mod:`shotwise.operators.ordered`, so their windows
-are partitioned by series and day and never by series alone.
+are partitioned by series and hour and never by series alone.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotwise.operators import ordered
-from shotwise.session import frees_shuffles, materialize
+from shotwise.session import frees_shuffles, materialize, scratch_table
 from shotwise.sources.tables import SENTINEL, double_columns
 
 # Columns that differ between a shot and a repeat of it.
@@ -135,43 +135,81 @@ def drop_listed_rows(df: DataFrame, rejects: DataFrame, key: str = "id") -> Data
 # A row with this many sensor readings missing says nothing about its shot.
 MANY_NULLS = 17
 
-CLEAN_STEPS = ("unique", "consecutive_repeats", "rejects", "sparse_rows", "fill_constants",
-               "cycle_time", "interpolate", "coolant_backfill", "strength_mean")
+DROPPING_STEPS = ("unique", "consecutive_repeats", "rejects", "sparse_rows")
 
 
-@frees_shuffles
-def clean_recipe(shots: DataFrame, rejects: DataFrame, observe: bool = False):
-    """The ordered cleaning recipe.
+def _marked(shots: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The shots with the step that drops them as ``_dropped``, decided within each hour of a line.
 
-    Returns ``(cleaned, observations)``; with ``observe`` each step carries a
-    named :class:`Observation` whose ``rows`` metric is available after the
-    first action on the result.
+    ``_first`` and ``_last`` mark the ends of the hours, whose neighbours are elsewhere.
     """
-    obs: dict[str, Observation] = {}
+    listed = rejects.select("id").distinct().withColumn("_listed", F.lit(True))
+    place = Window.partitionBy("line", ordered.CHUNK).orderBy("registration_time", "id")
+    previous, row = F.lag("id").over(place), _compared(shots)
+    doubles = double_columns(shots)
+    unique, repeats, rejected, sparse = DROPPING_STEPS
+    dropped = (F.when(previous == F.col("id"), unique)
+               .when(previous.isNotNull() & row.eqNullSafe(F.lag(row).over(place)), repeats)
+               .when(F.col("_listed"), rejected)
+               .when(null_count(doubles) >= min(MANY_NULLS, len(doubles)), sparse))
+    return (shots.join(listed, "id", "left").withColumn(ordered.CHUNK, ordered.chunk_of("registration_time"))
+            .select(*shots.columns, dropped.alias("_dropped"), previous.isNull().alias("_first"),
+                    F.lead("id").over(place).isNull().alias("_last")))
+
+
+def _compared(shots: DataFrame) -> Column:
+    return F.struct(*[c for c in shots.columns if c not in REPEAT_EXEMPT and not c.startswith("_")])
+
+
+def _repeats_across_hours(marked: DataFrame) -> DataFrame:
+    """Ids of first shots of an hour that repeat the last shot before it on their line."""
+    # A shot delivered twice can be both ends of its hour; the first end comes first.
+    line = Window.partitionBy("line").orderBy("registration_time", "id", F.col("_first").desc())
+    ends = marked.where("_first or _last").select("id", "line", "registration_time", "_first", _compared(marked).alias("row"))
+    before = ends.withColumn("before", F.lag("row").over(line))
+    return before.where(F.col("_first") & F.col("before").isNotNull() & F.col("row").eqNullSafe(F.col("before"))).select("id")
+
+
+def _repaired(df: DataFrame) -> DataFrame:
+    """Fill constants and replace invalid readings; only the readings concerned travel through the ordered steps."""
+    series = ["id", "line", "mold_code", "registration_time"]
+    filled = interpolate_columns(
+        df.select(*series, "molten_temp", "sleeve_temperature"),
+        [("molten_temp", F.col("molten_temp") <= 100, True), ("sleeve_temperature", F.col("sleeve_temperature") == SENTINEL, False)],
+        flags={"molten_temp": "_no_melt", "sleeve_temperature": "_no_sleeve"})
+    filled = filled.where("_no_melt or _no_sleeve").select("id", "_no_melt", "_no_sleeve", F.col("molten_temp").alias("_melt"),
+                                                           F.col("sleeve_temperature").alias("_sleeve"))
+    coolant = backfill_sentinel(df.select(*series, "Coolant_temperature", F.col("Coolant_temperature").alias("_read")), "Coolant_temperature")
+    coolant = coolant.where(F.col("_read") == SENTINEL).select("id", F.col("Coolant_temperature").alias("_coolant"))
+    out = df.join(filled, "id", "left").join(coolant, "id", "left").withColumns({
+        "tryshot_signal": F.coalesce(F.upper(F.trim("tryshot_signal")), F.lit("A")),
+        "molten_volume": F.coalesce("molten_volume", F.lit(-1.0)),
+        "molten_temp": F.when(F.col("_no_melt"), F.col("_melt")).otherwise(F.col("molten_temp")),
+        "sleeve_temperature": F.when(F.col("_no_sleeve"), F.col("_sleeve")).otherwise(F.col("sleeve_temperature")),
+        "Coolant_temperature": F.coalesce("_coolant", "Coolant_temperature")})
+    out = replace_from_column(out, "production_cycletime", "facility_operation_cycleTime").select(*df.columns)
+    means = (df.groupBy("mold_code").agg(F.avg(F.when(F.col("physical_strength") != 0, F.col("physical_strength"))).alias("_mean")))
+    strength = F.when(F.col("physical_strength") == 0, F.col("_mean")).otherwise(F.col("physical_strength"))
+    return out.join(means, "mold_code", "left").withColumn("physical_strength", strength).select(*df.columns)
 
-    def tap(df, name):
-        if not observe:
-            return df
-        o = Observation(name)
-        obs[name] = o
-        return df.observe(o, F.count(F.lit(1)).alias("rows"))
 
-    doubles = double_columns(shots)
-    df = tap(shots, "input")
-    df = tap(df.dropDuplicates(["id"]), "unique")
-    df = tap(dedup_consecutive(df), "consecutive_repeats")
-    df = tap(drop_listed_rows(df, rejects), "rejects")
-    df = tap(drop_sparse_rows(df, doubles, min(MANY_NULLS, len(doubles))), "sparse_rows")
-    df = df.withColumn("tryshot_signal",
-                       F.coalesce(F.upper(F.trim(F.col("tryshot_signal"))), F.lit("A")))
-    df = tap(df.withColumn("molten_volume", F.coalesce(F.col("molten_volume"), F.lit(-1.0))), "fill_constants")
-    df = tap(replace_from_column(df, "production_cycletime", "facility_operation_cycleTime"), "cycle_time")
-    df = tap(materialize(df), "prepared")
-    df = tap(interpolate_columns(df, [("molten_temp", F.col("molten_temp") <= 100, True),
-                                      ("sleeve_temperature", F.col("sleeve_temperature") == SENTINEL, False)]),
-             "interpolate")
-    df = materialize(df)
-    df = tap(backfill_sentinel(df, "Coolant_temperature"), "coolant_backfill")
-    df = materialize(df)
-    df = tap(replace_with_group_mean(df, "physical_strength", "mold_code"), "strength_mean")
-    return df, obs
+@frees_shuffles
+def clean_recipe(shots: DataFrame, rejects: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The ordered cleaning recipe: the cleaned table, written once, and the rows left after each step.
+
+    Shots delivered twice, repeats of the previous shot of their line, listed
+    shots and those without any reading are dropped, in this order.  Then
+    constants are filled in and invalid readings replaced, which keeps all rows.
+    """
+    with scratch_table(_marked(shots, rejects), "marked-shots") as marked, \
+            scratch_table(_repeats_across_hours(marked), "repeats") as across:
+        unique, repeats, *_ = DROPPING_STEPS
+        again = F.col("_again") & ~F.col("_dropped").eqNullSafe(unique)
+        decided = (marked.join(across.distinct().withColumn("_again", F.lit(True)), "id", "left")
+                   .withColumn("_dropped", F.when(again, repeats).otherwise(F.col("_dropped"))))
+        gone = {r["_dropped"]: r["count"] for r in decided.groupBy("_dropped").count().collect()}
+        left = {"input": sum(gone.values())}
+        for step in DROPPING_STEPS:
+            left[step] = list(left.values())[-1] - gone.get(step, 0)
+        kept = decided.where(F.col("_dropped").isNull()).select(*shots.columns)
+        return materialize(_repaired(kept), "clean-shots"), left

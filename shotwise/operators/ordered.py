@@ -3,11 +3,10 @@
 A casting line (or a line-and-mold series) can hold a large share of all
 shots, so a window partitioned by the series key alone would put that share
 into one task.  :func:`series_context` partitions every window by
-``(series key, calendar day of the event time)`` instead, and stitches the
-days together through one small per-day summary: the row count, last row,
-first and last valid values and running totals of each day are carried
-across days with a window over that summary (one row per series and day),
-and joined back once.
+``(series key, hour of the event time)`` instead, and stitches the hours
+together through one small summary: the row count, last row, first and last
+valid values and running totals of each hour are carried across hours with a
+window over that summary (one row per series and hour), and joined back once.
 
 Rows are ordered by ``(ts, id)`` inside a series.  Frames only run from the
 start of a partition to the current row (a descending order looks forward),
@@ -22,6 +21,11 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 
 
+def chunk_of(ts: str) -> Column:
+    """The part of its series that a row is in."""
+    return F.date_trunc("hour", F.col(ts))
+
+
 def series_context(df: DataFrame, keys: list[str], ts: str, id_col: str, *, position: str | None = None,
                    previous: tuple[str, Column] | None = None,
                    nearest: list[tuple[str, Column, Column]] = (),
@@ -36,7 +40,7 @@ def series_context(df: DataFrame, keys: list[str], ts: str, id_col: str, *, posi
     * ``running=[(name, value)]``: running sum of ``value`` including the row.
     """
     keys = list(keys)
-    df = df.withColumn(CHUNK, F.to_date(F.col(ts)))
+    df = df.withColumn(CHUNK, chunk_of(ts))
     w = Window.partitionBy(*keys, CHUNK).orderBy(F.col(ts), F.col(id_col))
     wd = Window.partitionBy(*keys, CHUNK).orderBy(F.col(ts).desc(), F.col(id_col).desc())
     order_key = F.struct(F.col(ts), F.col(id_col))

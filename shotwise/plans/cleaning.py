@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotwise.operators import clean
-from shotwise.session import ensure_local_checkpoint_dir, shared_dir
 from shotwise.sources import tables as tb
 
 log = logging.getLogger(__name__)
@@ -19,30 +18,17 @@ CLEAN_COLUMNS = ["id", "line", "mold_code", "registration_time", "count", "molte
                  "tryshot_signal", "passorfail"]
 
 
-def cleaned_shots(spark: SparkSession, base: str, observe: bool = False):
-    """All columns of the cleaned shot table, plus per-step observations."""
-    shots = tb.read_shots(spark, base)
-    rejects = tb.read_table(spark, base, tb.SHOT_REJECTS)
-    return clean.clean_recipe(shots, rejects, observe=observe)
-
-
-def clean_shots(spark: SparkSession, base: str) -> DataFrame:
-    """Write the cleaned shot table to the shared folder, log the rows left after each step, and return the table.
-
-    The steps are those of :func:`shotwise.operators.clean.clean_recipe`.
-    """
-    ensure_local_checkpoint_dir(spark)
-    path = shared_dir(spark, "clean-shots")
-    for step, rows in write_clean_shots(spark, base, path).items():
+def cleaned_shots(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned shots with all columns, as a table in the shared folder; the rows left after each step are logged."""
+    table, left = clean.clean_recipe(tb.read_shots(spark, base), tb.read_table(spark, base, tb.SHOT_REJECTS))
+    for step, rows in left.items():
         log.info("%s: %d rows", step, rows)
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    return table
 
 
-def write_clean_shots(spark: SparkSession, base: str, out_path: str) -> dict[str, int]:
-    """Write the cleaned table as Parquet and return the row count after each step."""
-    df, obs = cleaned_shots(spark, base, observe=True)
-    df.write.mode("overwrite").parquet(out_path)
-    return {name: int(o.get["rows"]) for name, o in obs.items()}
+def clean_shots(spark: SparkSession, base: str) -> DataFrame:
+    """Clean the shots by :func:`shotwise.operators.clean.clean_recipe` and return the main columns."""
+    return cleaned_shots(spark, base).select(*CLEAN_COLUMNS)
 
 
 def dedup_consecutive(spark: SparkSession, base: str) -> DataFrame:

@@ -35,7 +35,7 @@ def compare_versions(spark: SparkSession, base: str) -> DataFrame:
     """Raw (one row per id) against cleaned shots: rows, nulls, mean, min, max per sensor."""
     raw = tb.shots_once(spark, base)
     doubles = tb.double_columns(raw)
-    clean_df, _ = cleaned_shots(spark, base)
+    clean_df = cleaned_shots(spark, base)
     raw_s = explore.column_summary(raw, doubles).withColumn("version", F.lit("raw"))
     clean_s = explore.column_summary(clean_df, doubles).withColumn("version", F.lit("clean"))
     return raw_s.unionByName(clean_s).select("version", "column_name", F.col("rows").cast("long"),

@@ -22,7 +22,7 @@ def control_limits(spark: SparkSession, base: str) -> DataFrame:
 
     The limits table is written to the shared folder and read back.
     """
-    clean_df, _ = cleaned_shots(spark, base)
+    clean_df = cleaned_shots(spark, base)
     rules = tb.read_table(spark, base, tb.FEATURE_RULES)
     doubles = set(tb.double_columns(clean_df))
     # the rule book is a fixed, small table; reading its names is a tiny action

@@ -70,7 +70,7 @@ def columns_agree(spark: SparkSession, base: str) -> DataFrame:
 
 def derive_rule_book(spark: SparkSession, base: str) -> DataFrame:
     """Adjustment step, good-part mean and observed range of every rule-book feature, from cleaned shots."""
-    clean_df, _ = cleaned_shots(spark, base)
+    clean_df = cleaned_shots(spark, base)
     rules = tb.read_table(spark, base, tb.FEATURE_RULES)
     cols = set(clean_df.columns)
     features = sorted({r.feature for r in rules.select("feature").collect()} & cols)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.errors import AnalysisException
@@ -119,6 +120,13 @@ def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="shotwise-ckpt-"))
 
 
+def _write(df: DataFrame, purpose: str) -> str:
+    ensure_local_checkpoint_dir(df.sparkSession)
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Cut the lineage of ``df`` by writing it once as a Parquet table in the shared folder.
 
@@ -128,8 +136,18 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     local session without a checkpoint folder gets a fresh scratch folder; a
     cluster session without one is an error.
     """
+    return df.sparkSession.read.parquet(_write(df, purpose))
+
+
+@contextmanager
+def scratch_table(df: DataFrame, purpose: str = "scratch") -> Iterator[DataFrame]:
+    """``df`` as a table in the shared folder that is deleted at the end of the block.
+
+    What is derived from it must have been written or collected by then.
+    """
     spark = df.sparkSession
-    ensure_local_checkpoint_dir(spark)
-    path = shared_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_write(df, purpose))
+    try:
+        yield spark.read.parquet(folder.toString())
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
