@@ -123,7 +123,12 @@ def stage_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def stage_alerts_for(d: Deployed, shots: DataFrame) -> DataFrame:
     """Stage alerts of the given shots (one row per id) with already loaded models and rules."""
-    return grade_stages(_staged(shots.sparkSession, "", d, shots))
+    return grade_stages(staged_features(d, shots))
+
+
+def staged_features(d: Deployed, shots: DataFrame) -> DataFrame:
+    """Per predicted failure among the shots and process stage, how strongly model and rules point to each feature."""
+    return _staged(shots.sparkSession, "", d, shots)
 
 
 def grade_stages(st: DataFrame) -> DataFrame:
@@ -139,7 +144,10 @@ def grade_stages(st: DataFrame) -> DataFrame:
 
 def top_causes(spark: SparkSession, base: str) -> DataFrame:
     """Top three causes per predicted failure and stage, with share, signal, impact and direction."""
-    st = _staged(spark, base)
+    return rank_causes(_staged(spark, base))
+
+
+def rank_causes(st: DataFrame) -> DataFrame:
     ss = F.aggregate(F.col("feats"), F.lit(0.0), lambda a, e: a + e["s"])
     rs = F.aggregate(F.col("feats"), F.lit(0.0), lambda a, e: a + e["r"])
     st = st.withColumn("_ss", ss).withColumn("_rs", rs)

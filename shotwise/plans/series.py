@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotwise.operators import ordered
+from shotwise.operators import ordered, recipe
+from shotwise.plans.cleaning import cleaned_shots
 from shotwise.sources import tables as tb
 
 
@@ -63,6 +64,15 @@ def warmup_fail_rate(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     return out.withColumn("rate", F.col("failures") / F.col("shots"))
 
 
+def golden_recipe(spark: SparkSession, base: str) -> DataFrame:
+    """Each mold's adjustable settings during its longest series of good shots, to reproduce good parts by."""
+    shots = cleaned_shots(spark, base)
+    # the rule book is a fixed, small table
+    adjustable = {r[0] for r in tb.read_table(spark, base, tb.FEATURE_RULES).where("adjustable").select("feature").collect()}
+    features = [c for c in tb.numeric_columns(shots) if c in adjustable]
+    return recipe.golden_settings(shots, features, {"molten_volume": -1.0})
+
+
 ONCE = "WITH s AS (SELECT DISTINCT * FROM casting_shots)"
 
 SHOT_TRACE_SQL = ONCE + """
