@@ -9,7 +9,7 @@ side are divided again; a stretch without such an end is a group.
 Within a group, tokens are linked where their bytes overlap.  How often a pair of
 token ids is linked is counted over the whole corpus.  Texts are worked on in
 blocks, and only the distinct pairs of a block, never single links, travel to be
-counted and back.
+counted and back.  A document keeps its links as places in its block's pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+from pyspark import TaskContext
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,11 @@ from pyspark.sql import functions as F
 from shotwise.llm.bpe import WORD_PATTERN, Codec, byte_symbols
 from shotwise.session import ensure_local_checkpoint_dir, frees_shuffles, materialize
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 # The quick encoder fails on words far longer than this.
 LONG_WORD = re.compile(r"\S{5000}|\s{5000}")
-FACTS = "key: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups: string"
-BLOCKS = f"docs array<struct<{FACTS}>>, links binary, pairs binary, counts binary"
+FACTS = "key bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string"
+ALIGNED = f"block bigint, {FACTS}, links binary, pairs binary, counts binary"
 
 NONE = np.empty(0, "i4")
 
@@ -145,8 +146,16 @@ def align(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> Aligned
     return Aligned(ends_a, ends_b, *shared_cuts(ends_a, ends_b, starts, np.append(starts[1:], len(ends_a))))
 
 
-def align_block(pair: TokenizerPair, keys: list, texts: list[str | None]) -> dict:
-    """Facts of each text, its links as places in the block's list of distinct id pairs, and their counts."""
+def _place_type(pairs: int) -> str:
+    """The smallest integers that can number a block's pairs."""
+    return "u2" if pairs <= 1 << 16 else "u4"
+
+
+def align_block(pair: TokenizerPair, keys: list, texts: list[str | None]) -> dict[str, pa.Array]:
+    """Facts of each text and its links as places in the block's list of distinct id pairs.
+
+    The first row also has this list and how often each pair is linked.
+    """
     coded = [pair.encode(t) for t in texts]
     n_a, n_b = (np.array([len(c[k]) for c in coded], "i8") for k in (0, 1))
     a, b = (np.concatenate([c[k] for c in coded]).astype("i8") for k in (0, 1))
@@ -167,9 +176,12 @@ def align_block(pair: TokenizerPair, keys: list, texts: list[str | None]) -> dic
         groups = b"".join(map(names.__getitem__, written[start:stop].tolist()))[:-1]
         digests.append(sha256(groups).hexdigest() if groups else "")
     pairs, links, counts = np.unique(a[links_a] << 32 | b[links_b], return_inverse=True, return_counts=True)
-    facts = zip(keys, n_a.tolist(), n_b.tolist(), n_groups.tolist(), n_links.tolist(), digests)
-    return {"docs": [dict(zip(("key", "n_a", "n_b", "n_groups", "n_links", "groups"), f)) for f in facts],
-            "links": links.astype("i4").tobytes(), "pairs": pairs.tobytes(), "counts": counts.astype("i8").tobytes()}
+    places, ends = links.astype(_place_type(len(pairs))), np.cumsum(n_links).tolist()
+    own_links = [places[start:stop].tobytes() for start, stop in zip([0, *ends], ends)]
+    once = [None] * (len(keys) - 1)
+    return {"key": pa.array(keys, pa.int64()), "n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(n_groups, pa.int64()),
+            "n_links": pa.array(n_links, pa.int64()), "groups": pa.array(digests, pa.string()), "links": pa.array(own_links, pa.binary()),
+            "pairs": pa.array([pairs.tobytes(), *once], pa.binary()), "counts": pa.array([counts.astype("i8").tobytes(), *once], pa.binary())}
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], files: Broadcast, block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -178,19 +190,22 @@ def _blocks(batches: Iterator[pa.RecordBatch], files: Broadcast, block_bytes: in
     if name not in _pairs:
         _pairs.clear()
         _pairs[name] = TokenizerPair(definition, model)
-    fact = pa.struct([(c, pa.string() if c == "groups" else pa.int64()) for c in ("key", "n_a", "n_b", "n_groups", "n_links", "groups")])
-    kind = pa.schema([("docs", pa.list_(fact)), *((c, pa.binary()) for c in ("links", "pairs", "counts"))])
+    part, number = TaskContext.get().partitionId() << 32, 0
     keys, texts, size = [], [], 0
+
+    def block() -> pa.RecordBatch:
+        return pa.record_batch({"block": pa.array([part + number] * len(keys), pa.int64())} | align_block(_pairs[name], keys, texts))
+
     for batch in batches:
         for key, text in zip(batch.column(0), batch.column(1)):
             keys.append(key.as_py())
             texts.append(text.as_py())
             size += len(texts[-1] or "")
             if size >= block_bytes:
-                yield pa.RecordBatch.from_pylist([align_block(_pairs[name], keys, texts)], kind)
-                keys, texts, size = [], [], 0
+                yield block()
+                keys, texts, size, number = [], [], 0, number + 1
     if keys:
-        yield pa.RecordBatch.from_pylist([align_block(_pairs[name], keys, texts)], kind)
+        yield block()
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,16 +218,13 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _summed(block: pa.Table, totals: pa.Table) -> pa.Table:
     """Facts of a block's documents with the corpus-wide counts of their links."""
-    total, best, facts = np.empty(0, "i8"), np.empty(0, "i8"), block.column("docs")[0].as_py()
-    links = np.frombuffer(block.column("links")[0].as_py(), "i4")
-    if totals.num_rows:
-        totals = totals.sort_by("pair")
-        total, best = (totals.column(c).to_numpy().astype("i8") for c in ("total", "best"))
-    upto = np.cumsum([0, *(f["n_links"] for f in facts)])
-    sums = [np.concatenate([[0], np.cumsum(x[links])])[upto] for x in (best, total)]
-    columns = {c: pa.array([f[c] for f in facts], pa.string() if c == "groups" else pa.int64())
-               for c in ("key", "n_a", "n_b", "n_groups", "n_links", "groups")}
-    return pa.table(columns | {"n_best": np.diff(sums[0]), "count_sum": np.diff(sums[1])})
+    totals = totals.sort_by("pair")
+    total, best = (totals.column(c).to_numpy().astype("i8") for c in ("total", "best"))
+    links = np.frombuffer(b"".join(block.column("links").to_pylist()), _place_type(totals.num_rows))
+    upto = np.cumsum([0, *block.column("n_links").to_pylist()])
+    n_best, count_sum = (np.diff(np.concatenate([[0], np.cumsum(x[links])])[upto]) for x in (best, total))
+    facts = block.select([f.split()[0] for f in FACTS.split(", ")])
+    return facts.append_column("n_best", pa.array(n_best, pa.int64())).append_column("count_sum", pa.array(count_sum, pa.int64()))
 
 
 def load_tokenizers(spark: SparkSession, folder: str | None = None, a: str = "byte_bpe_50k.json",
@@ -236,16 +248,16 @@ def aligned_tokens(docs: DataFrame, tokenizers: Broadcast, key: str = "doc_id",
     ``groups_sha256``.  Repeated rows count as often as they occur.
     """
     ensure_local_checkpoint_dir(docs.sparkSession)
-    blocks = (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-              .mapInArrow(lambda batches: _blocks(batches, tokenizers, block_bytes), BLOCKS))
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
-    seen = materialize(blocks.select("block", "pairs", "counts").mapInArrow(_distinct, "block long, pair long, n long"), "token-pairs")
+    aligned = (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+               .mapInArrow(lambda batches: _blocks(batches, tokenizers, block_bytes), ALIGNED))
+    aligned = materialize(aligned, "token-links")
+    seen = materialize(aligned.where("pairs is not null").select("block", "pairs", "counts").mapInArrow(_distinct, "block long, pair long, n long"), "token-pairs")
     totals = seen.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)))
     totals = materialize(totals, "pair-counts")
     most = totals.groupBy("b").agg(F.max("total").alias("most"))  # one row per vocabulary entry at most
     marked = totals.join(F.broadcast(most), "b").select("pair", "total", (F.col("total") == F.col("most")).cast("int").alias("best"))
     back = seen.select("block", "pair").join(marked, "pair")
     names = {"key": key, "groups": "groups_sha256"}
-    return (blocks.select("block", "docs", "links").groupBy("block").cogroup(back.groupBy("block"))
-            .applyInArrow(_summed, f"{FACTS.replace(':', '')}, n_best bigint, count_sum bigint").withColumnsRenamed(names)
+    return (aligned.drop("pairs", "counts").groupBy("block").cogroup(back.groupBy("block"))
+            .applyInArrow(_summed, f"{FACTS}, n_best bigint, count_sum bigint").withColumnsRenamed(names)
             .select(key, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))

@@ -69,6 +69,13 @@ def test_alignment_matches_overlaps(spark):
     assert alignment.aligned_tokens(docs.limit(0), alignment.load_tokenizers(spark)).count() == 0
 
 
+def test_rows_stay_as_small_as_their_documents(spark):
+    """However many documents share a block, none of the rows written in between holds the links of them all."""
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat(concat('word', id % 7, ' '), 200) as text")
+    rows = docs.coalesce(1).mapInArrow(lambda b, t=alignment.load_tokenizers(spark): alignment._blocks(b, t, 1 << 20), alignment.ALIGNED)
+    assert rows.selectExpr("count(*)", "count(distinct block)", "max(length(links)) < 3000").first() == (400, 1, True)
+
+
 def test_shared_cuts_are_the_common_ends():
     draw = np.random.default_rng(5)
     for _ in range(300):
