@@ -2,7 +2,7 @@
 
 import pytest
 
-from shotwise.session import SHUFFLE_CLEANUP, frees_shuffles
+from shotwise.session import SHUFFLE_CLEANUP, even_tasks, frees_shuffles
 
 
 def test_shuffles_are_freed_during_the_job_only(spark):
@@ -18,3 +18,12 @@ def test_shuffles_are_freed_during_the_job_only(spark):
     with pytest.raises(ValueError):
         job(spark.range(1), fail=True)
     assert spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
+def test_tasks_grow_with_the_rows(spark):
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
+    before = [spark.conf.get(c) for c in names]
+    with even_tasks(spark, 1000, rows_a_task=10) as tasks:
+        rows = spark.range(1000).repartition("id").selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
+    assert tasks == 100 and len(rows) > 90 and max(r["count"] for r in rows) < 40
+    assert [spark.conf.get(c) for c in names] == before
