@@ -127,20 +127,39 @@ def _leaf_index(tree: Tree, X: np.ndarray) -> np.ndarray:
     return node
 
 
-def predict(trees: list[Tree], X: np.ndarray) -> np.ndarray:
+# Up to so many leaves, comparing whole columns at every split is quicker than walking each row down.
+FEW_LEAVES = 32
+
+
+def _leaf_value(tree: Tree, X: np.ndarray, columns: np.ndarray, node: int = 0) -> np.ndarray | float:
+    """Value of the leaf that each row reaches; ``columns`` is ``X`` by column."""
+    if len(tree.leaves) > FEW_LEAVES:
+        return tree.value[_leaf_index(tree, X)]
+    if tree.feat[node] < 0:
+        return tree.value[node]
+    left, right = (_leaf_value(tree, X, columns, child[node]) for child in (tree.left, tree.right))
+    return np.where(columns[tree.feat[node]] > tree.thr[node], right, left)  # a missing value isn't greater
+
+
+def predict(trees: list[Tree], X: np.ndarray, columns: np.ndarray | None = None) -> np.ndarray:
     """Mean leaf value over the trees, per row of X."""
     if not trees:
         return np.full(X.shape[0], np.nan)
+    columns = np.ascontiguousarray(X.T) if columns is None else columns
     acc = np.zeros(X.shape[0])
     for t in trees:
-        acc += t.value[_leaf_index(t, X)]
+        acc += _leaf_value(t, X, columns)
     return acc / len(trees)
 
 
 def vote(forest: Forest, X: np.ndarray) -> np.ndarray:
     """Mean of every group's model probability (for rows whose group has no model)."""
-    probs = [predict(trees, X) for trees in forest.models.values()]
-    return np.mean(probs, axis=0) if probs else np.full(X.shape[0], np.nan)
+    if not forest.models:
+        return np.full(X.shape[0], np.nan)
+    total, columns = np.zeros(X.shape[0]), np.ascontiguousarray(X.T)
+    for trees in forest.models.values():
+        total += predict(trees, X, columns)
+    return total / len(forest.models)
 
 
 def _shapley_weights(m: int) -> np.ndarray:

@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 
 from shotwise.operators import forest as fm
+from shotwise.operators import score as sc
 
 
 def _nodes():
@@ -89,3 +90,20 @@ def test_missing_goes_left():
     X = np.array([[np.nan, np.nan, np.nan]])
     # tree 0: a missing -> left, b missing -> left, b -> left: leaf 0.1; tree 1: c missing -> 0.2
     assert np.allclose(fm.predict(forest.models["g"], X), [(0.1 + 0.2) / 2])
+
+
+def test_columns_give_the_value_that_walking_down_gives(monkeypatch):
+    forest = fm.compile_forest(_Fake(_nodes()))
+    X = np.random.default_rng(3).choice([0.5, 1.0, 2.0, 3.0, 5.0, 7.0, np.nan], (500, 3))
+    for tree in forest.models["g"]:
+        walked = tree.value[fm._leaf_index(tree, X)]
+        assert (fm._leaf_value(tree, X, X.T) == walked).all()
+        with monkeypatch.context() as m:
+            m.setattr(fm, "FEW_LEAVES", 0)
+            assert (fm._leaf_value(tree, X, X.T) == walked).all()
+
+
+def test_rows_are_found_by_group():
+    groups = np.array(["b", "a", None, "b", "c", "a"], object)
+    assert [(g, rows.tolist()) for g, rows in sc._by_group(groups) if isinstance(g, str)] == [("b", [0, 3]), ("a", [1, 5]), ("c", [4])]
+    assert list(sc._by_group(groups[:0])) == []
