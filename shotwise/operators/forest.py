@@ -138,7 +138,8 @@ def _leaf_value(tree: Tree, X: np.ndarray, columns: np.ndarray, node: int = 0) -
     if tree.feat[node] < 0:
         return tree.value[node]
     left, right = (_leaf_value(tree, X, columns, child[node]) for child in (tree.left, tree.right))
-    return np.where(columns[tree.feat[node]] > tree.thr[node], right, left)  # a missing value isn't greater
+    x = columns[tree.feat[node]]
+    return np.where(np.isnan(x) | (x <= tree.thr[node]), left, right)
 
 
 def predict(trees: list[Tree], X: np.ndarray, columns: np.ndarray | None = None) -> np.ndarray:

@@ -95,6 +95,7 @@ def test_missing_goes_left():
 def test_columns_give_the_value_that_walking_down_gives(monkeypatch):
     forest = fm.compile_forest(_Fake(_nodes()))
     X = np.random.default_rng(3).choice([0.5, 1.0, 2.0, 3.0, 5.0, 7.0, np.nan], (500, 3))
+    forest.models["g"][0].thr[1] = np.nan  # a split without a threshold sends only missing values left
     for tree in forest.models["g"]:
         walked = tree.value[fm._leaf_index(tree, X)]
         assert (fm._leaf_value(tree, X, X.T) == walked).all()
