@@ -108,3 +108,12 @@ def test_rows_are_found_by_group():
     groups = np.array(["b", "a", None, "b", "c", "a"], object)
     assert [(g, rows.tolist()) for g, rows in sc._by_group(groups) if isinstance(g, str)] == [("b", [0, 3]), ("a", [1, 5]), ("c", [4])]
     assert list(sc._by_group(groups[:0])) == []
+
+
+def test_a_shot_delivered_twice_is_scored_once(spark):
+    forest = fm.compile_forest(_Fake(_nodes()))
+    rows = [(i % 40, "g" if i % 40 % 2 else "other", *[float(i % 40 % 7)] * len(forest.features), "spare") for i in range(60)]
+    shots = spark.createDataFrame(rows, ["id", "mold_code", *forest.features, "note"])
+    once = sc.score(shots, forest, {}, repeated=True)
+    assert sorted(once.collect()) == sorted(sc.score(shots.dropDuplicates(["id"]), forest, {}).collect())
+    assert once.count() == 40 and sc.score(shots, forest, {}).count() == 60
