@@ -31,10 +31,12 @@ def diagnose_failures(spark: SparkSession, base: str) -> DataFrame:
     Shots of molds without a model have neither stages nor changes.
     """
     deployed = models.Deployed(spark, base)
-    scored = sc.score(tb.shots_once(spark, base), deployed.forest, deployed.thresholds, passthrough=["line", "registration_time"])
+    every = tb.read_shots(spark, base)
+    scored = sc.score(every, deployed.forest, deployed.thresholds, passthrough=["line", "registration_time"], repeated=True)
     failures = materialize(scored.where("predicted = 1"), "predicted-failures")
     # Only these shots are explained and searched for better settings.
-    shots = materialize(tb.shots_once(spark, base).join(failures.where("source = 'own'").select("id"), "id", "left_semi"), "failing-shots")
+    own = failures.where("source = 'own'").select("id")
+    shots = materialize(tb.unique_shots(every.join(own, "id", "left_semi")), "failing-shots")
 
     names = tb.read_table(spark, base, tb.FEATURE_LABELS).where("label is not null")
     known = names.agg(F.map_from_entries(F.collect_list(F.struct("name", "label")))).scalar()  # fixed, small table
