@@ -27,11 +27,20 @@ class WordCache(dict):
             value = self.make(word)
         if len(word) <= LONGEST:
             if len(self) >= self.most:
-                self.old = dict(self)
-                self.clear()
+                self._age()
             self[word] = value
         return value
 
+    def _age(self) -> None:
+        self.old = dict(self)
+        self.clear()
+
+    def keep(self, values: dict) -> None:
+        """Add the values of up to ``most`` words."""
+        if len(self) + len(values) > self.most:
+            self._age()
+        self.update(values)
+
     def forget(self) -> None:
         self.clear()
         self.old = {}

@@ -40,6 +40,20 @@ def test_bpe_matches_the_tokenizers_library(spark):
         assert back == (text or "")
 
 
+def test_new_words_are_merged_side_by_side(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    merged_alone = []
+    merge = bpe.Codec._merge
+    monkeypatch.setattr(bpe.Codec, "_merge", lambda self, word: merged_alone.append(word) or merge(self, word))
+    # Made up for the test: words that no vocabulary holds whole.
+    texts = ["a thionered éantionpa, unshining. a-b (forest) 12x", None, "", "a  naïveté aaaaaaa\n日本語 thionered"]
+    codec = bpe.Codec(definition)
+    together = codec.encode_all(texts)
+    assert set(merged_alone) <= {"a", " ", ",", "."}
+    assert together == [*map(bpe.Codec(definition).encode, texts)]
+
+
 def test_quality_learns_structure_and_scores_odd_texts(spark):
     good = [(" ".join(prose(i, 80)), 500.0, 1) for i in range(60)]
     bad = [("!! ".join(w.upper() for w in prose(i, 80)), 500.0, 0) for i in range(100, 130)]
