@@ -2,6 +2,7 @@
 
 import pytest
 
+from shotwise import session
 from shotwise.session import SHUFFLE_CLEANUP, even_tasks, frees_shuffles
 
 
@@ -27,3 +28,11 @@ def test_tasks_grow_with_the_rows(spark):
         rows = spark.range(1000).repartition("id").selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
     assert tasks == 100 and len(rows) > 90 and max(r["count"] for r in rows) < 40
     assert [spark.conf.get(c) for c in names] == before
+
+
+def test_no_task_reads_more_than_its_share(spark, tmp_path, monkeypatch):
+    spark.range(0, 16000, 1, 16).write.parquet(f"{tmp_path}/rows")
+    monkeypatch.setattr(session, "READ_A_TASK", "1k")
+    with even_tasks(spark, 16000):
+        read = spark.read.parquet(f"{tmp_path}/rows").selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
+    assert sum(r["count"] for r in read) == 16000 and max(r["count"] for r in read) <= 1000
