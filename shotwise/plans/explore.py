@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shotwise.functions.text import flag_code
 from shotwise.operators import explore
 from shotwise.plans.cleaning import cleaned_shots
+from shotwise.session import even_tasks, materialize
 from shotwise.sources import tables as tb
 
 
@@ -36,7 +37,8 @@ def compare_versions(spark: SparkSession, base: str) -> DataFrame:
     raw = tb.shots_once(spark, base)
     doubles = tb.double_columns(raw)
     clean_df = cleaned_shots(spark, base)
-    raw_s = explore.column_summary(raw, doubles).withColumn("version", F.lit("raw"))
+    with even_tasks(spark, tb.read_shots(spark, base).count()):
+        raw_s = materialize(explore.column_summary(raw, doubles), "raw-summary").withColumn("version", F.lit("raw"))
     clean_s = explore.column_summary(clean_df, doubles).withColumn("version", F.lit("clean"))
     return raw_s.unionByName(clean_s).select("version", "column_name", F.col("rows").cast("long"),
                                               F.col("nulls").cast("long"), "mean", "min", "max")
