@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shotwise.operators import ordered, recipe
 from shotwise.plans.cleaning import cleaned_shots
+from shotwise.session import even_tasks, materialize
 from shotwise.sources import tables as tb
 
 
@@ -70,7 +71,8 @@ def golden_recipe(spark: SparkSession, base: str) -> DataFrame:
     # the rule book is a fixed, small table
     adjustable = {r[0] for r in tb.read_table(spark, base, tb.FEATURE_RULES).where("adjustable").select("feature").collect()}
     features = [c for c in tb.numeric_columns(shots) if c in adjustable]
-    return recipe.golden_settings(shots, features, {"molten_volume": -1.0})
+    with even_tasks(spark, shots.count()):
+        return materialize(recipe.golden_settings(shots, features, {"molten_volume": -1.0}), "golden-recipe")
 
 
 ONCE = "WITH s AS (SELECT DISTINCT * FROM casting_shots)"
